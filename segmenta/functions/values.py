@@ -40,7 +40,7 @@ def parse_typed_number(text: Column | str) -> Column:
     ``NA``, an empty string or ``< 3`` give null.
     """
     t = F.trim(col_of(text))
-    t = F.regexp_replace(t, r"\s?g$", "")
+    t = F.regexp_replace(t, r" ?g$", "")
     t = F.when(F.length(t) - F.length(F.regexp_replace(t, ",", "")) == 1,
                F.regexp_replace(t, ",", ".")).otherwise(t)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
