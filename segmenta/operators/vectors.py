@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,15 +43,16 @@ def scale_factors(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: position, feature, n, stddev (sample; null when n < 2) and
     scale = 1 / stddev, or 0 when the deviation is 0 or undefined.
 
-    One aggregation pass over the table computes every deviation at once.
+    The columns are packed into one vector and summarised by a single MLlib
+    ``Summarizer`` aggregate, one pass with map-side merging.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)]
-    wide = df.agg(*aggs)
+    packed = df.select(as_vector(array_features(columns)).alias("_v"))
+    stats = packed.select(Summarizer.metrics("count", "variance").summary(F.col("_v")).alias("s"))
+    var = vector_to_array(F.col("s.variance"))
     entries = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
-                                 F.col(f"s{i}").alias("stddev"))
+                                 F.sqrt(var[i]).alias("stddev"))
                         for i, c in enumerate(columns)])
-    long = wide.select("n", F.inline(entries))
+    long = stats.select(F.col("s.count").alias("n"), F.inline(entries))
     sd = F.when(F.col("n") >= 2, F.col("stddev"))
     return long.select(
         F.col("position").cast("int").alias("position"), "feature",
