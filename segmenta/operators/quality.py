@@ -55,10 +55,11 @@ def macro_shares(df: DataFrame, columns: Sequence[str], names: Sequence[str], ke
     """Each row's nutrient vector (null and NaN as 0) as shares of the sum of absolute
     values, with the name of the largest share (first in list order on ties; null
     for a zero vector). Negative values keep their sign."""
-    values = [filled(c) for c in columns]
-    shares = l1_shares(values)
-    return df.select(*keys, *[s.alias(f"{n.removesuffix('_100g')}_share") for s, n in zip(shares, names)],
-                     dominant_name(shares, names).alias("dominant"))
+    short = [f"{n.removesuffix('_100g')}_share" for n in names]
+    values = df.select(*keys, *[filled(c).alias(f"_v{i}") for i, c in enumerate(columns)])
+    shares = values.select(*keys, *[s.alias(n) for s, n in zip(
+        l1_shares([F.col(f"_v{i}") for i in range(len(columns))]), short)])
+    return shares.select(*keys, *short, dominant_name([F.col(n) for n in short], names).alias("dominant"))
 
 
 def macro_mix(df: DataFrame, columns: Sequence[str], names: Sequence[str], group_col: str) -> DataFrame:
@@ -68,11 +69,12 @@ def macro_mix(df: DataFrame, columns: Sequence[str], names: Sequence[str], group
     sums = df.groupBy(F.col(group_col).alias("category")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         *[F.sum(filled(c)).alias(f"{s}_sum") for c, s in zip(columns, short)])
-    totals = [F.col(f"{s}_sum") for s in short]
-    shares = l1_shares(totals)
-    top = shares[0]
-    for s in shares[1:]:
-        top = F.greatest(top, s)
-    return sums.select("category", "n", *[f"{s}_sum" for s in short],
-                       *[x.alias(f"{s}_share") for x, s in zip(shares, short)],
-                       top.alias("top_share"), dominant_name(shares, names).alias("dominant"))
+    shares = sums.select("category", "n", *[f"{s}_sum" for s in short],
+                         *[x.alias(f"{s}_share") for x, s in zip(l1_shares([F.col(f"{s}_sum") for s in short]),
+                                                                  short)])
+    share_cols = [F.col(f"{s}_share") for s in short]
+    top = share_cols[0]
+    for c in share_cols[1:]:
+        top = F.greatest(top, c)
+    return shares.select("category", "n", *[f"{s}_sum" for s in short], *[f"{s}_share" for s in short],
+                         top.alias("top_share"), dominant_name(share_cols, names).alias("dominant"))
