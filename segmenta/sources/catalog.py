@@ -2,6 +2,13 @@
 
 Reads are lazy; Catalyst prunes columns and pushes filters into each scan, so
 callers select only what they use.
+
+The two large tables (export lines and edits) are spread over every core when
+their scan has fewer input splits than the cluster has cores: a delivered file
+written as one Parquet row group is read by one task, and the wide per-row work
+downstream (73 features, iterative model fits over cached points) would then
+run on one core. A large input already has far more splits than cores, so
+there the scan is returned as it is and no shuffle is added.
 """
 
 from __future__ import annotations
@@ -26,12 +33,22 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin repartitioned over all cores when it has fewer partitions
+    than cores, otherwise ``df`` unchanged. Filters and column pruning still
+    reach the scan below the repartition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def export(spark: SparkSession, base: str) -> DataFrame:
-    return read(spark, base, EXPORT)
+    return spread(read(spark, base, EXPORT))
 
 
 def edits(spark: SparkSession, base: str) -> DataFrame:
-    return read(spark, base, EDITS)
+    return spread(read(spark, base, EDITS))
 
 
 def export_files(spark: SparkSession, base: str) -> DataFrame:
