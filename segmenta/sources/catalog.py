@@ -13,6 +13,8 @@ there the scan is returned as it is and no shuffle is added.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.spec import FeatureSpec
@@ -33,22 +35,32 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` round-robin repartitioned over all cores when it has fewer partitions
-    than cores, otherwise ``df`` unchanged. Filters and column pruning still
+def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``df`` repartitioned over all cores when it has fewer partitions than cores,
+    otherwise ``df`` unchanged. With ``keys`` (near-unique columns such as a
+    line's file and line number) rows are hash-partitioned on them, which is
+    deterministic on a retry without the per-partition sort that round-robin
+    needs; without keys it is round-robin. Filters and column pruning still
     reach the scan below the repartition."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if keys and all(k in df.columns for k in keys):
+        return df.repartition(cores, *keys)
+    return df.repartition(cores)
+
+
+# Near-unique columns of each large table: its copies share them, nothing else does.
+EXPORT_LINE_KEYS = ("file_id", "line_no")
+EDIT_KEYS = ("edit_id",)
 
 
 def export(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read(spark, base, EXPORT))
+    return spread(read(spark, base, EXPORT), EXPORT_LINE_KEYS)
 
 
 def edits(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read(spark, base, EDITS))
+    return spread(read(spark, base, EDITS), EDIT_KEYS)
 
 
 def export_files(spark: SparkSession, base: str) -> DataFrame:
