@@ -165,3 +165,25 @@ def test_read_delimited_infers_types_and_missing_tokens(spark, scratch_dir):
     rows = df.orderBy("code").collect()
     assert rows[0]["product_name"] == 'Tab\there "quoted"'
     assert rows[1]["fat_100g"] is None and rows[1]["created_t"] is None and rows[2]["fat_100g"] is None
+
+
+def _first_distinct_brute(rows, n):
+    seen, out = set(), []
+    for _, _, x, y in sorted(rows, key=lambda r: (r[0], r[1])):
+        if (x, y) not in seen:
+            seen.add((x, y))
+            out.append([x, y])
+    return out[:n]
+
+
+@pytest.mark.parametrize("probe", [1, 2, 4, 1024])
+def test_first_distinct_points_top_n_and_fallback_agree(spark, probe):
+    # Repeats lead the order, -0.0 equals 0.0, one row arrives out of order
+    # and a later file carries a point already seen.
+    rows = [(2, 1, 5.0, 5.0), (1, 1, 0.0, 0.0), (1, 2, -0.0, 0.0), (1, 3, 0.0, 0.0),
+            (1, 4, 1.0, 2.0), (1, 4, 1.0, 2.0), (1, 5, 0.0, 0.0), (3, 1, 1.0, 2.0), (3, 2, 7.0, 1.5)]
+    df = spark.createDataFrame(rows, "file_id bigint, line_no bigint, x double, y double").repartition(3)
+    got = segmentation.first_distinct_points(df, ["x", "y"], ["file_id", "line_no"], 3, probe=probe)
+    assert got == _first_distinct_brute(rows, 3) == [[0.0, 0.0], [1.0, 2.0], [5.0, 5.0]]
+    same = spark.createDataFrame([(1, i, 1.0, 1.0) for i in range(1, 6)], df.schema)
+    assert segmentation.first_distinct_points(same, ["x", "y"], ["file_id", "line_no"], 3, probe=probe) == [[1.0, 1.0]]
