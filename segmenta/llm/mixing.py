@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenta.llm.storage import join_small, stored
+
 MISSING = "(no source)"
 
 
@@ -68,12 +70,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, fla
     repeat equally often. An empty source (no characters) keeps no rows, as
     repeating it cannot bring it to any weight. An empty table stays empty.
     """
-    rates = (repetition_rates(docs, weights, flatten, epochs)
-             .select(F.col("source").alias("_source"), poisson_steps("rate").alias("_steps")))
-    drawn = (docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit(MISSING)).alias("_source"),
-                         uniform(seed, "doc_id", "text").alias("draw"))
-             .join(rates, "_source")
-             .select("doc", F.size(F.filter("_steps", lambda p: p <= F.col("draw"))).alias("times")))
+    rates = stored(repetition_rates(docs, weights, flatten, epochs).select("source", poisson_steps("rate").alias("steps")))
+    drawn = (join_small(docs.select(F.struct("*").alias("doc"), F.coalesce("source", F.lit(MISSING)).alias("source"),
+                                    uniform(seed, "doc_id", "text").alias("draw")), rates, "source")
+             .select("doc", F.size(F.filter("steps", lambda p: p <= F.col("draw"))).alias("times")))
     copies = (drawn.filter("times > 0")
               .select("doc", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
               .withColumn("place", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "doc.text", "copy")))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.llm.labelled import labelled_texts
 from segmenta.llm.words import bounded
 
 TERMS = 1024
@@ -83,17 +84,17 @@ class QualityVoters:
         return np.where(whole > 0, (weight * self.labels[near]).sum(axis=1) / np.maximum(whole, 1e-12), base)
 
 
-def fit_voters(labelled: DataFrame, sample: int = 8192, dimensions: int = 64, neighbours: int = 15) -> QualityVoters:
-    """Learn from ``text`` and ``quality`` (0 or 1) of at most ``sample`` labelled rows,
-    chosen by a hash of their ``doc_id``. Rows without label are left out."""
+def fit_voters(docs: DataFrame, labels: DataFrame, sample: int = 8192, dimensions: int = 64,
+               neighbours: int = 15) -> QualityVoters:
+    """Learn from the ``text`` of ``docs`` and ``quality`` (0 or 1) of ``labels``, over at most
+    ``sample`` documents that ``labelled_texts`` chooses."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = TermIndex()
         for f in bounded(frames):
             counts = term_counts([t or "" for t in f["text"]], index)
             yield pd.DataFrame({"quality": f["quality"], "counts": [c.tobytes() for c in counts]})
 
-    rows = (labelled.filter("quality is not null").select("doc_id", "text", "quality")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (labelled_texts(docs, labels, "quality", sample)
             .mapInPandas(counted, "quality int, counts binary").toPandas())
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, TERMS)
     rarity = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)) + 0.1

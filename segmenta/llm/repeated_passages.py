@@ -179,8 +179,22 @@ def without_cuts(text: pd.Series, cuts: pd.Series) -> pd.Series:
     return pd.Series([kept(t, c) for t, c in zip(text, cuts)])
 
 
+@F.pandas_udf(T.StringType())
+def whole_characters(data: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without the rests of characters that a cut went through."""
+    return data.map(lambda b: b.decode("utf-8", "ignore"))
+
+
 def cut_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     """All rows of ``docs`` as ``doc_id``, ``doc`` (the row), ``cuts`` and ``kept`` (bytes)."""
     cuts = stored(repeated_passages(docs, length))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     return join_small(rows, cuts, "doc_id", "left").withColumn("kept", without_cuts("doc.text", "cuts"))
+
+
+def remaining_texts(docs: DataFrame, length: int = 400) -> DataFrame:
+    """The rows of ``docs`` with ``text``, and ``n_chars``, of what ``cut_repeated`` keeps.
+    A text that repeats as a whole, or was null, becomes empty."""
+    left = cut_repeated(docs, length).select("doc", whole_characters("kept").alias("left"))
+    return left.select(F.col("doc").withField("text", F.col("left"))
+                       .withField("n_chars", F.length("left").cast("long")).alias("doc")).select("doc.*")

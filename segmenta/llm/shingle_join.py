@@ -272,3 +272,12 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     first = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of each group of near copies.
+
+    Texts without words have no copies and stay. Of rows that share a ``doc_id`` one
+    stays; rows without a ``doc_id`` are left out."""
+    first = stored(similar_components(docs, k, percent).filter("doc_id = component_id").select("doc_id"))
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])

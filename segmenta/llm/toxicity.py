@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.llm.labelled import labelled_texts
 from segmenta.llm.words import bounded
 
 # Terms for groups of people; those of one line can stand in for each other.
@@ -133,9 +134,9 @@ def fit_weights(features: Sequence[np.ndarray], swapped: Sequence[np.ndarray | N
     return ToxicityModel(hashes, w, bias)
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 20_000, counterfactual: float = 10.0) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``sample`` labelled rows,
-    chosen by a hash of their ``doc_id``. Rows without label are left out."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, counterfactual: float = 10.0) -> ToxicityModel:
+    """Learn from the ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, over at most
+    ``sample`` documents that ``labelled_texts`` chooses."""
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = FeatureIndex()
         for f in bounded(frames):
@@ -144,8 +145,7 @@ def fit_toxicity(labelled: DataFrame, sample: int = 20_000, counterfactual: floa
             yield pd.DataFrame({"toxic": f["toxic"], "features": [index.of(t).astype("<u4").tobytes() for t in texts],
                                 "swapped": [None if s is None else index.of(s).astype("<u4").tobytes() for s in swapped]})
 
-    rows = (labelled.filter("toxic is not null").select("doc_id", "text", "toxic")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (labelled_texts(docs, labels, "toxic", sample)
             .mapInPandas(features, "toxic int, features binary, swapped binary").toPandas())
     read = lambda b: None if b is None else np.frombuffer(b, "<u4").astype(np.int64)
     return fit_weights([read(b) for b in rows["features"]], [read(b) for b in rows["swapped"]],
