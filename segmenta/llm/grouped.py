@@ -37,3 +37,16 @@ def group_slices(f: pd.DataFrame, *keys: str) -> Iterator[tuple[int, int]]:
         new = np.logical_or.reduce([f[k].to_numpy()[1:] != f[k].to_numpy()[:-1] for k in keys])
         cuts = [0, *(np.flatnonzero(new) + 1), len(f)]
         yield from zip(cuts, cuts[1:])
+
+
+def group_pieces(frames: Iterator[pd.DataFrame], *keys: str, column: str, size: int) -> Iterator[pd.DataFrame]:
+    """Frames of a sorted partition, cut between groups so that ``column`` has about
+    ``size`` bytes in each; a larger group is a frame of its own."""
+    for f in whole_groups(frames, *keys):
+        if f.empty:
+            continue
+        lengths = f[column].str.len().to_numpy()
+        begin = np.array([a for a, _ in group_slices(f, *keys)])
+        piece = (np.cumsum(lengths) - lengths)[begin] // size
+        cuts = [0, *begin[1:][np.diff(piece) != 0], len(f)]
+        yield from (f.iloc[a:b].reset_index(drop=True) for a, b in zip(cuts, cuts[1:]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmenta.llm.grouped import grouped, whole_groups
+from segmenta.llm.grouped import group_pieces, grouped, whole_groups
 from segmenta.llm.run_index import RunIndex
 from segmenta.llm.storage import join_small, stored
 from segmenta.llm.words import RangeHash, bounded
@@ -86,20 +86,19 @@ def _segments(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFr
     the bytes that the strings have in common."""
     for f in bounded(frames, chars=500_000):
         out = []
-        for doc, text, asked in zip(f["doc_id"], f["text"], f["asked"]):
+        for doc, text, *asked in f[["doc_id", "text", "start", "end", "anchor", "key", "open", "wide"]].itertuples(False, None):
             data = encoded(text)
-            hashed = RangeHash(np.frombuffer(data, np.uint8)) if any(a["wide"] for a in asked) else None
-            for a in asked:
-                start, end, key = a["start"], a["end"], a["key"]
-                if not a["wide"]:
-                    out.append((key, doc, start, a["open"], data[start:end]))
+            hashed = RangeHash(np.frombuffer(data, np.uint8)) if asked[-1].any() else None
+            for start, end, anchor, key, open_, wide in zip(*(a.tolist() for a in asked)):
+                if not wide:
+                    out.append((key, doc, start, open_, data[start:end]))
                     continue
-                place, last = start + a["anchor"], end - length
-                for block in range((place - last) // FINE, a["anchor"] // FINE + 1):
+                place, last = start + anchor, end - length
+                for block in range((place - last) // FINE, anchor // FINE + 1):
                     low, high = place - block * FINE - FINE + 1, place - block * FINE
                     core = int(hashed(np.array([high]), np.array([low + length])).view(np.int64)[0])
                     s, e = max(low, start), min(high, last)
-                    out.append((key ^ core ^ block, doc, s, a["open"], data[s: e + length]))
+                    out.append((key ^ core ^ block, doc, s, open_, data[s: e + length]))
         yield pd.DataFrame(out, columns=["key", "doc_id", "start", "open", "bytes"])
 
 
@@ -116,14 +115,8 @@ def _indexed(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFra
         shift = f["start"].to_numpy()[of] - (index.ends - f["bytes"].str.len().to_numpy())[of]
         return pd.DataFrame({"doc_id": f["doc_id"].to_numpy()[of], "start": a + shift, "end": b + shift + length})
 
-    held, size = [], 0
-    for f in whole_groups(frames, "key"):
-        held, size = [*held, f], size + int(f["bytes"].str.len().sum())
-        if size >= INDEX_BYTES:
-            yield spans(pd.concat(held, ignore_index=True))
-            held, size = [], 0
-    if size:
-        yield spans(pd.concat(held, ignore_index=True))
+    for f in group_pieces(frames, "key", column="bytes", size=INDEX_BYTES):
+        yield spans(f)
 
 
 def merged(spans: DataFrame) -> DataFrame:
@@ -148,7 +141,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     share it are copies, and all of them are repeated. Other columns are ignored.
     """
     def anchored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in bounded(frames):
+        for f in bounded(frames, chars=500_000):
             found = anchors([encoded(t) for t in f["text"]], length)
             yield found.assign(doc_id=f["doc_id"].to_numpy()[found["text"]]).drop(columns="text")
 
@@ -158,10 +151,10 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     met = stored(meetings.sortWithinPartitions("key", "segment").mapInPandas(
         lambda fs: _met(fs, length), "doc_id long, start int, end int, anchor int, key long, open boolean, wide boolean"))
 
-    asked = met.filter("key is not null").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end", "anchor", "key", "open", "wide")).alias("asked"))
+    fields = ("start", "end", "anchor", "key", "open", "wide")
+    asked = met.filter("key is not null").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("asked"))
     some = join_small(texts, stored(met.filter("key is not null").select("doc_id").distinct()), "doc_id").distinct()
-    segments = some.join(asked, "doc_id").mapInPandas(
+    segments = some.join(asked, "doc_id").select("doc_id", "text", *(F.col("asked")[c].alias(c) for c in fields)).mapInPandas(
         lambda fs: _segments(fs, length), "key long, doc_id long, start int, open boolean, bytes binary")
     found = grouped(segments, "key").mapInPandas(lambda fs: _indexed(fs, length), "doc_id long, start int, end int")
     return merged(met.filter("key is null").select("doc_id", "start", "end").union(found))
