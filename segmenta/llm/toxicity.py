@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.labelled import labelled_texts
+from segmenta.llm.storage import stored
 from segmenta.llm.words import bounded
 
 # Terms for groups of people; those of one line can stand in for each other.
@@ -92,23 +93,11 @@ def _pairs(features: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_weights(features: Sequence[np.ndarray], swapped: Sequence[np.ndarray | None], labels: np.ndarray,
-                counterfactual: float = 10.0, max_features: int = 3000, min_rows: int = 3,
-                ridge: float = 1e-3, steps: int = 400) -> ToxicityModel:
+                hashes: np.ndarray, counterfactual: float = 10.0, ridge: float = 1e-3, steps: int = 400) -> ToxicityModel:
     """Minimise log loss + ridge + ``counterfactual`` times the mean squared change
-    of the score over texts with a swapped copy.
-
-    Features are kept by likelihood ratio against the label, which drops the many
-    words that only a few texts happen to share."""
-    y = np.asarray(labels, float)
+    of the score over texts with a swapped copy. Only features in ``hashes`` count."""
+    y, hashes = np.asarray(labels, float), np.unique(hashes)
     n, base = max(len(y), 1), (y.sum() + 0.5) / (len(y) + 1)
-    rows, cols = _pairs(features)
-    hashes, column, seen = np.unique(cols, return_inverse=True, return_counts=True)
-    bad = np.bincount(column, y[rows], len(hashes))
-    good = seen - bad
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = 2 * (np.nan_to_num(bad * np.log(bad / seen / base)) + np.nan_to_num(good * np.log(good / seen / (1 - base))))
-    order = np.argsort(-gain, kind="stable")[:max_features]
-    hashes = np.sort(hashes[order[(gain[order] > 15) & (seen[order] >= min_rows)]])
 
     def matrix(items):
         r, c = _pairs(items)
@@ -134,6 +123,29 @@ def fit_weights(features: Sequence[np.ndarray], swapped: Sequence[np.ndarray | N
     return ToxicityModel(hashes, w, bias)
 
 
+def telling_features(rows: DataFrame, max_features: int = 3000, min_rows: int = 3, least_gain: float = 15.0) -> np.ndarray:
+    """Hashes of the features that tell most about the label, by likelihood ratio. This
+    drops the many words that only a few texts happen to share."""
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for i in range(0, len(f), 1000):
+                part = f.iloc[i: i + 1000]
+                found = [np.frombuffer(b, "<u4") for b in part["features"]]
+                own, at, seen = np.unique(np.concatenate(found).astype(np.int64), return_inverse=True, return_counts=True)
+                toxic = np.repeat(part["toxic"].to_numpy(float), [len(x) for x in found])
+                yield pd.DataFrame({"feature": own, "seen": seen, "bad": np.bincount(at, toxic, len(own)).astype(np.int64)})
+
+    n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    base = (toxic + 0.5) / (n + 1)
+    seen, bad = F.col("seen"), F.col("bad")
+    part = lambda x, share: F.when(x > 0, x * F.log(x / seen / share)).otherwise(0.0)
+    counts = rows.mapInPandas(counted, "feature long, seen long, bad long").groupBy("feature").agg(
+        F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+    best = (counts.withColumn("gain", 2 * (part(bad, base) + part(seen - bad, 1 - base)))
+            .filter((F.col("gain") > least_gain) & (seen >= min_rows)).orderBy(F.desc("gain"), "feature").limit(max_features))
+    return np.array([r.feature for r in best.select("feature").collect()], np.int64)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, counterfactual: float = 10.0) -> ToxicityModel:
     """Learn from the ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, over at most
     ``sample`` documents that ``labelled_texts`` chooses."""
@@ -145,11 +157,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, count
             yield pd.DataFrame({"toxic": f["toxic"], "features": [index.of(t).astype("<u4").tobytes() for t in texts],
                                 "swapped": [None if s is None else index.of(s).astype("<u4").tobytes() for s in swapped]})
 
-    rows = (labelled_texts(docs, labels, "toxic", sample)
-            .mapInPandas(features, "toxic int, features binary, swapped binary").toPandas())
+    row = "toxic int, features binary, swapped binary"
+    rows = stored(labelled_texts(docs, labels, "toxic", sample).mapInPandas(features, row))
+    hashes = telling_features(rows)
+
+    def reduced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = hashes.astype("<u4")
+        only = lambda b: None if b is None else np.intersect1d(np.frombuffer(b, "<u4"), known).tobytes()
+        for f in frames:
+            yield f.assign(features=f["features"].map(only), swapped=f["swapped"].map(only))
+
+    few = rows.mapInPandas(reduced, row).toPandas()
     read = lambda b: None if b is None else np.frombuffer(b, "<u4").astype(np.int64)
-    return fit_weights([read(b) for b in rows["features"]], [read(b) for b in rows["swapped"]],
-                       rows["toxic"].to_numpy(float), counterfactual)
+    return fit_weights([read(b) for b in few["features"]], [read(b) for b in few["swapped"]],
+                       few["toxic"].to_numpy(float), hashes, counterfactual)
 
 
 def toxicity_score(model: ToxicityModel):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 
 from made_up import documents, odd_texts
@@ -54,7 +55,8 @@ def test_swapped_terms_change_no_score():
     features = [index.of(t) for t in texts]
     gap = []
     for weight in (0.0, 10.0):
-        score = fit_weights(features, [None if s is None else index.of(s) for s in swapped], labels, weight).scorer()
+        score = fit_weights(features, [None if s is None else index.of(s) for s in swapped], labels,
+                            np.concatenate(features), weight).scorer()
         gap.append(abs(score("the muslims") - score("the christians")))
         assert score("awful") > 0.5 > score("kind")
     assert gap[1] < 0.2 * gap[0]
