@@ -6,7 +6,10 @@ never cross the network and a lost task can be repeated on its own.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -14,24 +17,45 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from segmenta.llm.token_counts import byte_letters
 from segmenta.llm.words import bounded
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
+
+# Words of these characters alone need no Unicode normalisation.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 class WordIds(dict):
-    """Little-endian 32-bit token ids of texts, for vocabularies that drop white
-    space: words are encoded once by the library and then looked up."""
+    """Little-endian 32-bit token ids of texts, for lower-case vocabularies that drop
+    white space: each word is encoded once by the library and then looked up.
+
+    Plain words go to the library's merge model piece by piece, which is several times
+    faster than its full path; all others, and special tokens, take the full path."""
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if PLAIN.fullmatch(word) and "<|" not in word:
+            pieces = PIECES.findall(word.lower())
+            if pieces != [word]:
+                ids = b"".join(map(self.__getitem__, pieces))
+            else:
+                symbols = word if word.isascii() else "".join(self.letters[b] for b in word.encode())
+                tokens = self.model.tokenize(symbols)
+                ids = struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -40,6 +64,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """Kept by the worker process, so that its next task finds the words encoded."""
+    return WordIds(vocabulary)
+
+
 def attention_cost(length: np.ndarray | int, linear: float = 1.0, quadratic: float = 1 / 2048):
     """Estimated cost of a piece: a part per token and a part per pair of tokens."""
     return linear * length + quadratic * length * length
@@ -83,7 +113,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_i
     ``capacity`` tokens; the last ones of a shard have a power of two.
     """
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(vocabulary), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(vocabulary), np.array([end_id], "<u4").tobytes()
         first = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 33
         names: list[int] = []
         ids: list[bytes] = []

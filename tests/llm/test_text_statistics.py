@@ -22,7 +22,8 @@ needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR name
 # White space, control and combining characters, which vocabularies split at in their own ways.
 TRICKY = [f"a{chr(c)}b {chr(c)} c{chr(c)}{chr(c)}" for c in
           [*range(1, 33), 0x7F, 0x85, 0xA0, 0xAD, 0x300, 0x1680, 0x180E, *range(0x2000, 0x2010), 0x2028, 0x202F, 0x3000, 0xFEFF, 0x130, 0xFB01]]
-TRICKY += ["it's we'll I'M don't 'tis", "<|startoftext|>a <|endoftext|><|endoftext|> b", "x<|endoftext|>y <|ENDOFTEXT|>",
+TRICKY += ["".join(map(chr, range(33, 256))), " ".join(f"{chr(c)}'s{chr(c)}--'T{chr(c)}9{chr(c)}x" for c in range(33, 600)), "--'s ''s 'S's 'd'll ''",
+           "it's we'll I'M don't 'tis", "<|startoftext|>a <|endoftext|><|endoftext|> b", "x<|endoftext|>y <|ENDOFTEXT|>",
            "1234 5.6 $%&  ---  ((", "é ́e 가", "a" * 3000, "ab" * 2000 + " " * 500 + "\n" * 300 + "."]
 
 
