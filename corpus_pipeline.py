@@ -16,6 +16,8 @@ from segmenta.llm.shingle_join import one_of_each_group
 from segmenta.llm.storage import stored
 from segmenta.llm.toxicity import fit_toxicity, toxicity_score
 
+REPEATED_BYTES = 280  # about fifty short words
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier accepts."""
@@ -30,7 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents without the passages that also occur elsewhere."""
-    return remaining_texts(docs)
+    return remaining_texts(docs, REPEATED_BYTES)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
