@@ -7,7 +7,7 @@ like the catalogue files; the tests compare both on small catalogues.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.operators import sampling, versions
@@ -137,16 +137,31 @@ def accepted_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.export(spark, tables_dir).join(checks, "file_id", "left_semi")
 
 
-def export_head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first 50,000 lines of the export in delivery order (file, then line), as
-    the upload cap takes them; repeated copies of a line count once."""
-    lines = versions.distinct_lines(catalog.export(spark, tables_dir), ["code"])
-    return lines.orderBy("file_id", "line_no").limit(UPLOAD_LIMIT).select("code", "file_id", "line_no")
+def _reached(lines: DataFrame, group: str, n: int) -> tuple[int, int] | None:
+    """The value of ``group`` at which the running count of ``lines`` reaches ``n``, and
+    the lines still missing before it; None when there are fewer lines."""
+    running = F.sum("count").over(Window.orderBy(group))
+    row = (lines.groupBy(group).count().withColumn("until", running).where(F.col("until") >= n)
+           .orderBy(group).select(group, n - F.col("until") + F.col("count")).first())
+    return tuple(row) if row else None
+
+
+def export_head_rows(spark: SparkSession, tables_dir: str, limit: int = UPLOAD_LIMIT) -> DataFrame:
+    """The first ``limit`` lines of the export in delivery order (file, then line), as the
+    upload cap takes them; every copy of a repeated line counts.
+
+    Lines are counted per file, then per block of the file in which the cap falls, so only
+    about as many lines as asked for are sorted."""
+    lines = catalog.export(spark, tables_dir).select("code", "file_id", "line_no")
+    if file := _reached(lines, "file_id", limit):
+        blocks = lines.where(F.col("file_id") == file[0]).select(F.expr("line_no div 1000").alias("block"))
+        block, _ = _reached(blocks, "block", file[1])
+        lines = lines.where((F.col("file_id") < file[0]) | (F.col("file_id") == file[0]) & (F.col("line_no") < 1000 * (block + 1)))
+    return lines.orderBy("file_id", "line_no").limit(limit)
 
 
 EXPORT_HEAD_ROWS_SQL = """
-SELECT code, file_id, line_no FROM (SELECT DISTINCT code, file_id, line_no FROM product_export)
-ORDER BY file_id, line_no LIMIT 50000
+SELECT code, file_id, line_no FROM product_export ORDER BY file_id, line_no LIMIT 50000
 """
 
 

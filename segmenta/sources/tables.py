@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,7 +105,7 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
 def publish_clusters(df: DataFrame, target: str, mode: str = "append") -> DataFrame:
     """Write rows with their unscaled features and ``cluster`` (no vector columns)
     to a table or folder, creating it when needed; returns the target read back."""
-    keep = [f.name for f in df.schema.fields if not f.dataType.typeName() == "vector"]
+    keep = [f.name for f in df.schema.fields if not isinstance(f.dataType, VectorUDT)]
     out = df.select(*keep).withColumn("cluster", F.col("cluster").cast("bigint"))
     append_table(out, target, mode=mode)
     return read_table(df.sparkSession, target)

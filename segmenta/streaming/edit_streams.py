@@ -11,8 +11,8 @@ neither loses nor doubles an edit.
   removed by streaming deduplication on edit_id; each new edit is counted once
   into per-batch partial counts that the reader adds up.
 * ``daily_edit_counts_with_watermark``: the same counts with bounded state. Edits
-  whose edit time falls behind the watermark (the latest edit time seen minus
-  the allowed lateness) are dropped, and a day is written once it is closed.
+  that fall behind the watermark (the latest time seen minus the allowed lateness)
+  are dropped. The reader takes the newest count of each day.
 * ``latest_field_values``: streaming upsert of the winning edit per (product,
   feature); the state is a built-in streaming aggregation (maximum of
   (edited_at, edit_id, value)), so a late or replayed edit changes state only
@@ -90,23 +90,25 @@ def start_daily_edit_counts_with_watermark(spark: SparkSession, source_dir: str,
                                            sink_dir: str, checkpoint: str, allowed_lateness: str = "1 day",
                                            files_per_trigger: int | None = None,
                                            available_now: bool = True) -> StreamingQuery:
-    """Start the bounded-state daily counts: replays are removed within the
-    watermark and each closed day is written once with its edits and estimated
-    distinct editors."""
+    """Start the bounded-state daily counts: replays are removed within the watermark, and
+    every batch writes the days it changed with their edits and estimated editors so far.
+
+    An edit counts at the earlier of its edit and arrival times, so one edit with a wrong
+    clock can't move the watermark ahead and make all later edits look late."""
     stream = edit_stream(spark, source_dir, schema, files_per_trigger)
-    timed = stream.withWatermark("edited_at", allowed_lateness).dropDuplicatesWithinWatermark(["edit_id"])
-    daily = (timed.groupBy(F.window("edited_at", "1 day").alias("w"))
+    timed = (stream.withColumn("counted_at", F.least("edited_at", "received_at"))
+             .withWatermark("counted_at", allowed_lateness).dropDuplicatesWithinWatermark(["edit_id"]))
+    daily = (timed.groupBy(F.window("counted_at", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("edits"),
                   F.approx_count_distinct(simple_key(F.col("editor")), 0.01).alias("editors"))
              .select(F.to_date(F.col("w.start")).alias("day"), "edits", "editors"))
-    return _start(daily, sink_dir, checkpoint, "append", "daily_edit_counts_with_watermark", available_now)
+    return _start(daily, sink_dir, checkpoint, "update", "daily_edit_counts_with_watermark", available_now)
 
 
-def read_closed_days(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Days written so far by the watermarked stream."""
-    rows = spark.read.parquet(sink_dir)
-    return rows.select("day", F.col("edits").cast("bigint").alias("edits"),
-                       F.col("editors").cast("bigint").alias("editors"))
+def read_watermarked_days(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest counts of each day; a day's edits only ever increase."""
+    newest = F.max(F.struct(F.col("edits").cast("bigint").alias("edits"), F.col("editors").cast("bigint").alias("editors")))
+    return spark.read.parquet(sink_dir).groupBy("day").agg(newest.alias("c")).select("day", "c.*")
 
 
 def start_latest_field_values(spark: SparkSession, source_dir: str, schema: T.StructType, spec: FeatureSpec,
