@@ -7,6 +7,10 @@ meet by the hash of their anchor, and a text has one anchor for every hundred by
 **What repeats.** The strings of one anchor overlap in one segment of text. Segments
 that occur twice are repeated as a whole. Where an anchor has different segments, an
 index over them tells the longest match of each position.
+
+**Frequent passages.** An index has to fit a task. Where thousands of different texts
+share an anchor, their strings are therefore counted one by one, by hash. Anchors too
+frequent for one task are counted by Spark before any of their rows meet.
 """
 
 from __future__ import annotations
@@ -21,13 +25,13 @@ from pyspark.sql import types as T
 
 from segmenta.llm.grouped import group_pieces, grouped, whole_groups
 from segmenta.llm.run_index import RunIndex
-from segmenta.llm.storage import join_small, stored
+from segmenta.llm.storage import hot_keys, join_counted, join_small, stored
 from segmenta.llm.words import RangeHash, bounded
 
 PLACE = np.uint64(28)  # bits for a position in the values that choose an anchor
-WIDE = 2000  # segments of an anchor beyond which they are cut finer
-FINE = 25  # strings in a finer segment
+WIDE = 2000  # segments of an anchor beyond which its strings are counted one by one
 INDEX_BYTES = 1_000_000
+MET = "doc_id long, start int, end int, key long, open boolean, wide boolean"
 
 
 def encoded(text: str | None) -> bytes:
@@ -35,8 +39,8 @@ def encoded(text: str | None) -> bytes:
 
 
 def anchors(texts: list[bytes], length: int) -> pd.DataFrame:
-    """One row for each anchor: text number, first string, number of strings, position
-    of the anchor behind the first string, and hashes of anchor and segment."""
+    """One row for each anchor: text number, first string, number of strings, and hashes
+    of anchor and segment."""
     gram = length // 2
     data = np.frombuffer(b"".join(texts) + bytes(length), np.uint8)
     hashed = RangeHash(data)
@@ -51,7 +55,7 @@ def anchors(texts: list[bytes], length: int) -> pd.DataFrame:
     ends = np.cumsum([len(t) for t in texts])
     owner = np.repeat(np.arange(len(texts)), [max(len(t) - length + 1, 0) for t in texts])
     if not len(owner):
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("text", "start", "strings", "anchor", "key", "segment")})
+        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("text", "start", "strings", "key", "segment")})
     sizes = np.bincount(owner, minlength=len(texts))
     start = np.arange(len(owner)) + np.repeat(ends - [len(t) for t in texts] - (np.cumsum(sizes) - sizes), sizes)
     chosen = (low[start] & np.uint64((1 << 28) - 1)).astype(np.int64)
@@ -59,11 +63,11 @@ def anchors(texts: list[bytes], length: int) -> pd.DataFrame:
     strings = np.diff(np.append(first, len(owner)))
     begin, text = start[first], owner[first]
     return pd.DataFrame({"text": text, "start": begin - (ends[text] - [len(texts[t]) for t in text]), "strings": strings,
-                         "anchor": chosen[first] - begin, "key": names[chosen[first]].view(np.int64),
+                         "key": names[chosen[first]].view(np.int64),
                          "segment": hashed(begin, begin + strings + length - 1).view(np.int64)})
 
 
-def _met(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _met(frames: Iterator[pd.DataFrame], length: int, wide: int) -> Iterator[pd.DataFrame]:
     """Anchors by key -> spans of segments that occur again (``key`` null), and one of
     each kind of segment where a key has several (``open`` when it occurs once)."""
     for f in whole_groups(frames, "key"):
@@ -75,33 +79,41 @@ def _met(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
         copies = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1]
         kinds = np.bincount(np.cumsum(new_key) - 1, new)[np.cumsum(new_key) - 1]
         f["end"] = f["start"] + f["strings"] + length - 1
-        f["open"], f["wide"] = copies == 1, kinds > WIDE
-        yield f[copies > 1].assign(key=pd.NA)[["doc_id", "start", "end", "anchor", "key", "open", "wide"]]
-        yield f[new & (kinds > 1)][["doc_id", "start", "end", "anchor", "key", "open", "wide"]]
+        f["open"], f["wide"] = copies == 1, kinds > wide
+        yield f[copies > 1].assign(key=pd.NA)[["doc_id", "start", "end", "key", "open", "wide"]]
+        yield f[new & (kinds > 1)][["doc_id", "start", "end", "key", "open", "wide"]]
+
+
+def _met_hot(rows: DataFrame, length: int) -> DataFrame:
+    """The result of ``_met`` for anchors too frequent for one task."""
+    kinds = stored(rows.groupBy("key", "segment").agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "start", "strings")).alias("one")))
+    again = join_counted(rows, kinds.filter("count > 1").select("key", "segment", "count"), ["key", "segment"])
+    end = (F.col("start") + F.col("strings") + length - 1).alias("end")
+    return (again.select("doc_id", "start", end, F.lit(None).cast("long").alias("key"), F.lit(False).alias("open"), F.lit(True).alias("wide"))
+            .union(kinds.select("one.*", "key", "count").select("doc_id", "start", end, "key", F.col("count") == 1, F.lit(True))))
 
 
-def _segments(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Texts with the segments asked of them -> the bytes of each segment. Segments of an
-    anchor with very many kinds are cut into ``FINE`` strings each, and these meet by all
-    the bytes that the strings have in common."""
+def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts with the segments asked of them -> the bytes of each segment."""
     for f in bounded(frames, chars=500_000):
         out = []
-        for doc, text, *asked in f[["doc_id", "text", "start", "end", "anchor", "key", "open", "wide"]].itertuples(False, None):
+        for doc, text, *asked in f[["doc_id", "text", "start", "end", "key", "open"]].itertuples(False, None):
             data = encoded(text)
-            hashed = RangeHash(np.frombuffer(data, np.uint8)) if asked[-1].any() else None
-            for start, end, anchor, key, open_, wide in zip(*(a.tolist() for a in asked)):
-                if not wide:
-                    out.append((key, doc, start, open_, data[start:end]))
-                    continue
-                place, last = start + anchor, end - length
-                for block in range((place - last) // FINE, anchor // FINE + 1):
-                    low, high = place - block * FINE - FINE + 1, place - block * FINE
-                    core = int(hashed(np.array([high]), np.array([low + length])).view(np.int64)[0])
-                    s, e = max(low, start), min(high, last)
-                    out.append((key ^ core ^ block, doc, s, open_, data[s: e + length]))
+            out += [(key, doc, start, open_, data[start:end]) for start, end, key, open_ in zip(*(a.tolist() for a in asked))]
         yield pd.DataFrame(out, columns=["key", "doc_id", "start", "open", "bytes"])
 
 
+def _strings(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Texts with the segments asked of them -> the hash of each string of the segments."""
+    for f in bounded(frames, chars=500_000):
+        for doc, text, start, end, key, open_ in f[["doc_id", "text", "start", "end", "key", "open"]].itertuples(False, None):
+            strings = end - start - length + 1
+            at = np.arange(strings.sum()) + np.repeat(start - (np.cumsum(strings) - strings), strings)
+            hashed = RangeHash(np.frombuffer(encoded(text), np.uint8))
+            yield pd.DataFrame({"key": np.repeat(key, strings), "string": hashed(at, at + length).view(np.int64), "doc_id": doc,
+                                "start": at, "open": np.repeat(open_, strings)})
+
+
 def _indexed(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Segments by key -> spans of strings that have a match elsewhere. Segments of
     different keys share no string, so many keys are indexed together."""
@@ -145,19 +157,31 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             found = anchors([encoded(t) for t in f["text"]], length)
             yield found.assign(doc_id=f["doc_id"].to_numpy()[found["text"]]).drop(columns="text")
 
-    texts = docs.select("doc_id", "text")
-    meetings = grouped(texts.mapInPandas(
-        anchored, "doc_id long, start int, strings int, anchor int, key long, segment long"), "key")
-    met = stored(meetings.sortWithinPartitions("key", "segment").mapInPandas(
-        lambda fs: _met(fs, length), "doc_id long, start int, end int, anchor int, key long, open boolean, wide boolean"))
-
-    fields = ("start", "end", "anchor", "key", "open", "wide")
-    asked = met.filter("key is not null").groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("asked"))
-    some = join_small(texts, stored(met.filter("key is not null").select("doc_id").distinct()), "doc_id").distinct()
-    segments = some.join(asked, "doc_id").select("doc_id", "text", *(F.col("asked")[c].alias(c) for c in fields)).mapInPandas(
-        lambda fs: _segments(fs, length), "key long, doc_id long, start int, open boolean, bytes binary")
-    found = grouped(segments, "key").mapInPandas(lambda fs: _indexed(fs, length), "doc_id long, start int, end int")
-    return merged(met.filter("key is null").select("doc_id", "start", "end").union(found))
+    texts, wide = docs.select("doc_id", "text"), WIDE
+    found = stored(texts.mapInPandas(
+        anchored, "doc_id long, start int, strings int, key long, segment long"))
+    hot = F.broadcast(stored(hot_keys(found.groupBy("key").count())).select("key"))
+    met = stored(grouped(found.join(hot, "key", "left_anti"), "key").sortWithinPartitions("key", "segment")
+                 .mapInPandas(lambda fs: _met(fs, length, wide), MET)
+                 .unionByName(_met_hot(found.join(hot, "key", "left_semi"), length)))
+
+    def asked(segments: DataFrame) -> DataFrame:
+        """The texts that hold ``segments``, with their places as arrays."""
+        fields = ("start", "end", "key", "open")
+        places = segments.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("asked"))
+        some = join_small(texts, stored(segments.select("doc_id").distinct()), "doc_id").distinct()
+        return some.join(places, "doc_id").select("doc_id", "text", *(F.col("asked")[c].alias(c) for c in fields))
+
+    segments = asked(met.filter("key is not null and not wide")).mapInPandas(
+        _segments, "key long, doc_id long, start int, open boolean, bytes binary")
+    indexed = grouped(segments, "key").mapInPandas(lambda fs: _indexed(fs, length), "doc_id long, start int, end int")
+
+    strings = stored(asked(met.filter("key is not null and wide")).mapInPandas(
+        lambda fs: _strings(fs, length), "key long, string long, doc_id long, start int, open boolean"))
+    twice = stored(strings.groupBy("key", "string").count().filter("count > 1"))
+    counted = (join_counted(strings, twice, ["key", "string"]).filter("open")
+               .select("doc_id", "start", (F.col("start") + length).alias("end")))
+    return merged(met.filter("key is null").select("doc_id", "start", "end").union(indexed).union(counted))
 
 
 @F.pandas_udf(T.BinaryType())

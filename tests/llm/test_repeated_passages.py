@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from made_up import documents, odd_texts, words
-from segmenta.llm import repeated_passages
+from segmenta.llm import repeated_passages, storage
 from segmenta.llm.repeated_passages import cut_repeated, remaining_texts
 from segmenta.llm.run_index import RunIndex
 
@@ -39,11 +39,12 @@ def test_odd_texts(spark, length):
     assert found(df, length) == all_strings(df.select("doc_id", "text").collect(), length)
 
 
-@pytest.mark.parametrize("wide", [2000, 3])
-def test_shared_passages_between_different_texts(spark, monkeypatch, wide):
-    """Every text holds a part of one of a few passages; ``wide`` = 3 takes the finer cut
-    meant for passages that thousands of different texts share."""
+@pytest.mark.parametrize("wide, hot", [(2000, 10_000), (3, 10_000), (2000, 5), (2000, 1)])
+def test_shared_passages_between_different_texts(spark, monkeypatch, wide, hot):
+    """Every text holds a part of one of a few passages; low limits take the ways meant
+    for passages that thousands of different texts share."""
     monkeypatch.setattr(repeated_passages, "WIDE", wide)
+    monkeypatch.setattr(storage, "HOT_ROWS", hot)
     rng = random.Random(3)
     passages = [" ".join(words(rng, 60)) for _ in range(4)]
     texts = []
