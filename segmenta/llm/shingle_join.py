@@ -18,12 +18,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.components import connected_components
 from segmenta.llm.grouped import group_slices, grouped, whole_groups
-from segmenta.llm.storage import join_small, stored
+from segmenta.llm import storage
+from segmenta.llm.storage import hot_keys, join_small, stored
 from segmenta.llm.words import bounded, mixed, split_words
 
 BITS = np.uint64(54)  # of a shingle's hash; the ten above number the texts of a piece
@@ -33,6 +34,7 @@ ROUTES = 40  # groups of a text that lead to a cell
 COUNTS = 32  # coordinates of a point
 BOX = 32  # entries of a tree node
 CELL = 4000  # texts of a cell that one task compares
+SAMPLED = 64  # one text in so many shows which keys are too frequent for one task
 
 
 def shingle_sets(texts: Sequence[str | None], k: int) -> np.ndarray:
@@ -177,18 +179,29 @@ def link_sets(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int) -> t
     return labels, links
 
 
+def _spread(keys: DataFrame, hot: DataFrame) -> DataFrame:
+    """Keys in order, each in one task; only ``hot`` ones, with their ``members``, in several."""
+    parts = F.coalesce(F.ceil(F.col("members") / storage.HOT_ROWS).cast("int"), F.lit(1))
+    return (keys.join(F.broadcast(hot), "key", "left").withColumn("salt", F.pmod(F.xxhash64("name"), parts))
+            .repartition("key", "salt").sortWithinPartitions("key", "salt", "name"))
+
+
 def _cells(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keys with at least two different sets -> one cell for each group of sets."""
-    for f in whole_groups(frames, "key"):
-        key, name = f["key"].to_numpy(), f["name"].to_numpy()
-        new = np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])
-        key, name = key[new], name[new]
-        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    """Keys with at least two different sets -> one cell for each group of sets. A hot key
+    is a cell of its own."""
+    for f in whole_groups(frames, "key", "salt"):
+        key, name, hot = f["key"].to_numpy(), f["name"].to_numpy(), f["members"].to_numpy(float)
+        new = np.concatenate([[True], (key[1:] != key[:-1]) | (name[1:] != name[:-1])])[: len(key)]
+        key, name, hot = key[new], name[new], hot[new]
+        begin = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+        if not len(begin):
+            continue
         members = np.diff(np.append(begin, len(key)))
-        cell = np.add.reduceat(mixed(name.view(np.uint64)), begin).view(np.int64)
-        keep = np.repeat(members > 1, members)
-        yield pd.DataFrame({"cell": np.repeat(cell, members)[keep], "name": name[keep],
-                            "members": np.repeat(members, members)[keep]})
+        cell = np.repeat(np.add.reduceat(mixed(name.view(np.uint64)), begin).view(np.int64), members)
+        members, large = np.repeat(members, members), ~np.isnan(hot)
+        cell[large], members[large] = key[large], hot[large]
+        keep = members > 1
+        yield pd.DataFrame({"cell": cell[keep], "name": name[keep], "members": members[keep]})
 
 
 def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,6 +224,53 @@ def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return grouped(cells.join(sets, "name"), *keys).mapInPandas(run, "name long, label long, joined long")
 
 
+def _part(count: Column) -> Column:
+    """One of the parts that ``count`` sets are dealt into."""
+    return F.pmod(F.xxhash64("name"), F.ceil(count / CELL)).cast("int")
+
+
+def _renamed(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``name, label`` after joining the labels that ``links`` connect."""
+    roots = connected_components(links.select(F.col("label").alias("a"), F.col("joined").alias("b")))
+    return stored(labels.join(roots, F.col("label") == F.col("node"), "left").select("name", F.coalesce("root", "label").alias("label")))
+
+
+def _join_parts(home: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Labels after comparing the parts of large cells by one set of each label. A label is
+    the name of a set that has it. This joins a large group of near copies without
+    comparing every part with every other."""
+    large = home.filter(F.col("members") > CELL).select("name", "cell")
+    for _ in range(2):
+        heads = large.join(labels, "name").select("cell", "label").distinct()
+        sizes = stored(heads.groupBy("cell").count().filter("count > 1"))
+        if sizes.isEmpty():
+            break
+        part = _part(F.col("count"))
+        heads = (join_small(heads, sizes, "cell").withColumn("name", F.col("label"))
+                 .select("name", "cell", part.alias("part"), part.alias("other"), "label"))
+        labels = _renamed(labels, _linked(heads, sets, percent).filter("joined is not null"))
+    return labels
+
+
+def _open_pairs(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sets of cells that still hold several labels, placed so that sets of different
+    labels meet. In a large cell the sets of its main label are not compared with one another."""
+    placed = cells.join(labels, "name")
+    count = F.col("count")
+    main = stored(placed.groupBy("cell", "label").count().groupBy("cell").agg(
+        F.max(F.struct("count", "label")).alias("main"), F.sum("count").alias("count"))
+        .select("cell", F.col("main.label").alias("main"), F.col("main.count").alias("inside"), (count - F.col("main.count")).alias("outside"))
+        .filter("outside > 0"))
+    whole = F.col("inside") + F.col("outside") <= CELL
+    is_main, inside, outside = F.col("label") == F.col("main"), F.col("inside"), F.col("outside")
+    others = F.sequence(-F.ceil(outside / CELL).cast("int"), F.lit(-1))
+    mine = F.when(whole, 0).when(is_main, 1 + _part(inside)).otherwise(-1 - _part(outside))
+    meets = (F.when(whole, F.array(F.lit(0))).when(is_main, others)
+             .otherwise(F.concat(others, F.sequence(F.lit(1), F.ceil(inside / CELL).cast("int")))))
+    return (join_small(placed, main, "cell").select("name", "label", "cell", mine.alias("p"), F.explode(meets).alias("q"))
+            .select("name", "label", "cell", F.least("p", "q").alias("part"), F.greatest("p", "q").alias("other")))
+
+
 def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -227,10 +287,11 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
 
     def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in text_pieces(frames):
-            sets = shingle_sets(f["text"].drop_duplicates().tolist(), k)
-            size, name = set_names(sets, f["text"].nunique(dropna=False))
+            f = f.sort_values("doc_id").drop_duplicates("text")
+            sets = shingle_sets(list(f["text"]), k)
+            size, name = set_names(sets, len(f))
             owner, key = routes(sets, size, percent)
-            yield pd.DataFrame({"key": key.view(np.int64), "name": name[owner]})
+            yield pd.DataFrame({"key": key.view(np.int64), "name": name[owner], "doc_id": f["doc_id"].to_numpy()[owner]})
 
     def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in text_pieces(frames):
@@ -241,8 +302,17 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
 
     texts = docs.select("doc_id", "text")
     named_docs = stored(texts.mapInPandas(named, "doc_id long, n_shingles long, name long"))
-    keys = docs.select("text").mapInPandas(keyed, "key long, name long")
-    cells = stored(keys.repartition("key").sortWithinPartitions("key", "name")
+    copies = named_docs.groupBy("name").agg(F.count("*").alias("count"), F.min("doc_id").alias("first"))
+    copied = F.broadcast(stored(hot_keys(copies)).select("name", "first"))
+
+    def keys(rows: DataFrame) -> DataFrame:
+        """Keys of the sets; of a set that very many texts have, only those of the first text."""
+        return (rows.mapInPandas(keyed, "key long, name long, doc_id long").join(copied, "name", "left")
+                .filter("first IS NULL OR doc_id = first").select("key", "name"))
+
+    # The sample decides only where keys are sent; every key is used.
+    often = keys(texts.sample(1 / SAMPLED, seed=1)).groupBy("key").agg((F.count("*") * SAMPLED).alias("members"))
+    cells = stored(_spread(keys(texts), stored(hot_keys(stored(often), "members")))
                    .mapInPandas(_cells, "cell long, name long, members long").distinct())
 
     wanted = stored(named_docs.join(cells.select("name").distinct(), "name", "left_semi")
@@ -250,24 +320,15 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     sets = stored(join_small(texts, wanted, "doc_id").mapInPandas(listed, "name long, shingles binary"))
 
     # First every set meets the largest group it belongs to; that joins most copies.
-    parts = F.ceil(F.col("members") / CELL).cast("int")
-    part = F.pmod(F.xxhash64("name"), parts).cast("int")
-    home = (cells.groupBy("name").agg(F.max(F.struct("members", "cell")).alias("c")).select("name", "c.*")
-            .select("name", "cell", part.alias("part"), part.alias("other"), F.col("name").alias("label")))
-    labels = stored(_linked(home, sets, percent).filter("name is not null").select("name", "label"))
-
-    # Then cells that still hold several labels are compared in full; a large one is
-    # cut into parts, and each pair of parts is a task of its own.
-    open_cells = cells.join(labels, "name")
-    mixed_cells = open_cells.groupBy("cell").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a <> b")
-    again = (open_cells.join(mixed_cells.select("cell"), "cell", "left_semi")
-             .select("name", "label", "cell", part.alias("p"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("q"))
-             .select("name", "label", "cell", F.least("p", "q").alias("part"), F.greatest("p", "q").alias("other")))
-    links = _linked(again, sets, percent).filter("joined is not null")
-    roots = connected_components(links.select(F.col("label").alias("a"), F.col("joined").alias("b")))
-
-    groups = (labels.distinct().join(roots, F.col("label") == F.col("node"), "left")
-              .select("name", F.coalesce("root", "label").alias("group")))
+    part = _part(F.col("members"))
+    home = stored(cells.groupBy("name").agg(F.max(F.struct("members", "cell")).alias("c")).select("name", "c.*"))
+    first = home.select("name", "cell", part.alias("part"), part.alias("other"), F.col("name").alias("label"))
+    labels = stored(_linked(first, sets, percent).filter("name is not null").select("name", "label"))
+    labels = _join_parts(home, labels, sets, percent)
+
+    # Then cells that still hold several labels are compared in full.
+    links = _linked(_open_pairs(cells, labels), sets, percent).filter("joined is not null")
+    groups = _renamed(labels, links).withColumnRenamed("label", "group")
     placed = stored(named_docs.join(groups, "name", "left").select("doc_id", "n_shingles", F.coalesce("group", "name").alias("group")))
     first = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "group", "left").select(

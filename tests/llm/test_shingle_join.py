@@ -58,13 +58,17 @@ def test_chains_of_edits_at_every_length(spark):
     assert found(df, 4, 85) == all_pairs(dict(df.select("doc_id", "text").collect()), 4, 85)
 
 
-def test_large_group_of_near_copies(spark, monkeypatch):
-    """A group larger than one task compares at once, and a common line in all texts."""
+@pytest.mark.parametrize("hot", [10_000, 20])
+def test_large_group_of_near_copies(spark, monkeypatch, hot):
+    """A group larger than one task compares at once, a common line in all texts and many
+    equal texts; with ``hot`` = 20 their keys are spread over tasks."""
     monkeypatch.setattr("segmenta.llm.shingle_join.CELL", 50)
+    monkeypatch.setattr("segmenta.llm.shingle_join.SAMPLED", 1)
+    monkeypatch.setattr("segmenta.llm.storage.HOT_ROWS", hot)
     rng = random.Random(2)
     base, common = words(rng, 120), words(rng, 12)
     texts = [" ".join([*base[:i % 119], f"v{i}", *base[i % 119 + 1:]]) for i in range(400)]
-    texts += [" ".join(common + words(rng, 30)) for _ in range(300)]
+    texts += [" ".join(common + words(rng, 30)) for _ in range(300)] + [texts[7], texts[7].upper()] * 40
     df = documents(spark, texts)
     assert found(df, 5, 80) == all_pairs(dict(df.select("doc_id", "text").collect()), 5, 80)
 
