@@ -221,7 +221,7 @@ def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pd.DataFrame({"name": pd.array(names, "Int64"), "label": pd.array(labels, "Int64"),
                                 "joined": pd.array(joined, "Int64")})
 
-    return grouped(cells.join(sets, "name"), *keys).mapInPandas(run, "name long, label long, joined long")
+    return grouped(cells.join(sets.hint("merge"), "name"), *keys).mapInPandas(run, "name long, label long, joined long")
 
 
 def _part(count: Column) -> Column:
