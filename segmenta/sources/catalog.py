@@ -3,12 +3,8 @@
 Reads are lazy; Catalyst prunes columns and pushes filters into each scan, so
 callers select only what they use.
 
-The two large tables (export lines and edits) are spread over every core when
-their scan has fewer input splits than the cluster has cores: a delivered file
-written as one Parquet row group is read by one task, and the wide per-row work
-downstream (73 features, iterative model fits over cached points) would then
-run on one core. A large input already has far more splits than cores, so
-there the scan is returned as it is and no shuffle is added.
+Model fits pass over their rows many times, so these spread the rows first: a file
+written as one Parquet row group is otherwise read, cached and scanned by one task.
 """
 
 from __future__ import annotations
@@ -35,32 +31,18 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``df`` repartitioned over all cores when it has fewer partitions than cores,
-    otherwise ``df`` unchanged. With ``keys`` (near-unique columns such as a
-    line's file and line number) rows are hash-partitioned on them, which is
-    deterministic on a retry without the per-partition sort that round-robin
-    needs; without keys it is round-robin. Filters and column pruning still
-    reach the scan below the repartition."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    if keys and all(k in df.columns for k in keys):
-        return df.repartition(cores, *keys)
-    return df.repartition(cores)
-
-
-# Near-unique columns of each large table: its copies share them, nothing else does.
-EXPORT_LINE_KEYS = ("file_id", "line_no")
-EDIT_KEYS = ("edit_id",)
+def spread(df: DataFrame, keys: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """``df`` dealt over ``spark.sql.shuffle.partitions`` partitions by ``keys``, which should
+    be near-unique. The same rows share a partition whatever the input files or cores."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def export(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read(spark, base, EXPORT), EXPORT_LINE_KEYS)
+    return read(spark, base, EXPORT)
 
 
 def edits(spark: SparkSession, base: str) -> DataFrame:
-    return spread(read(spark, base, EDITS), EDIT_KEYS)
+    return read(spark, base, EDITS)
 
 
 def export_files(spark: SparkSession, base: str) -> DataFrame:

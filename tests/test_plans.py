@@ -50,3 +50,7 @@ def test_scoring_stays_in_the_jvm(spark):
     plan = _plan(supervised.predict_classes(test, spec.features, coefficients, intercepts))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_a_plain_projection_has_no_shuffle(spark):
+    assert "Exchange" not in _plan(feature_reports.product_macro_shares(spark, tables_dir("sf0.001")))
