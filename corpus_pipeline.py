@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from segmenta.llm.mixing import mix_sources
 from segmenta.llm.packing import pack_documents
 from segmenta.llm.queries import TOXIC_FROM, table, vocabulary
-from segmenta.llm.repeated_passages import remaining_texts
+from segmenta.llm.repeated_words import without_repeated_runs
 from segmenta.llm.shingle_join import one_of_each_group
 from segmenta.llm.storage import stored
 from segmenta.llm.toxicity import fit_toxicity, toxicity_score
 
-REPEATED_BYTES = 280  # about fifty short words
+REPEATED_WORDS = 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents without the passages that also occur elsewhere."""
-    return remaining_texts(docs, REPEATED_BYTES)
+    """All documents without the passages of over fifty words that also occur elsewhere."""
+    return without_repeated_runs(docs, REPEATED_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -209,9 +209,14 @@ def cut_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     return join_small(rows, cuts, "doc_id", "left").withColumn("kept", without_cuts("doc.text", "cuts"))
 
 
+def with_remaining(rows: DataFrame) -> DataFrame:
+    """The rows in ``doc`` with ``text``, and ``n_chars``, of the bytes in ``kept``."""
+    left = rows.select("doc", whole_characters("kept").alias("left"))
+    return left.select(F.col("doc").withField("text", F.col("left"))
+                       .withField("n_chars", F.length("left").cast("long")).alias("doc")).select("doc.*")
+
+
 def remaining_texts(docs: DataFrame, length: int = 400) -> DataFrame:
     """The rows of ``docs`` with ``text``, and ``n_chars``, of what ``cut_repeated`` keeps.
     A text that repeats as a whole, or was null, becomes empty."""
-    left = cut_repeated(docs, length).select("doc", whole_characters("kept").alias("left"))
-    return left.select(F.col("doc").withField("text", F.col("left"))
-                       .withField("n_chars", F.length("left").cast("long")).alias("doc")).select("doc.*")
+    return with_remaining(cut_repeated(docs, length))

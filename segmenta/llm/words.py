@@ -42,12 +42,13 @@ def _powers_to(n: int) -> np.ndarray:
 
 
 class RangeHash:
-    """64-bit hashes of any byte ranges of a buffer, each in constant time."""
+    """64-bit hashes of any ranges of a buffer of bytes, or of 64-bit hashes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
         self.powers = _powers_to(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * self.powers[0, : len(data)], out=self.sums[1:])
+        values = _VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * self.powers[0, : len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * self.powers[1, starts] + (ends - starts).astype(np.uint64))
