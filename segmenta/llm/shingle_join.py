@@ -30,7 +30,7 @@ from segmenta.llm.words import bounded, mixed, split_words
 BITS = np.uint64(54)  # of a shingle's hash; the ten above number the texts of a piece
 LOW = np.uint64((1 << 54) - 1)
 STEP = 1.5  # ratio of the largest sizes of neighbouring size classes
-ROUTES = 40  # groups of a text that lead to a cell
+ROUTES = 40  # groups of a text that lead to a cell, at least
 COUNTS = 32  # coordinates of a point
 BOX = 32  # entries of a tree node
 CELL = 4000  # texts of a cell that one task compares
@@ -70,37 +70,50 @@ def differing(percent: int, size: int | np.ndarray):
     return np.floor(2 * size * (100 - percent) / (100 + percent) + 1e-9).astype(int)
 
 
+def route_count(percent: int) -> int:
+    """Groups of a text that lead to a cell: ``ROUTES``, or more where similar sets share so
+    little that a group is often empty. It leaves a chance below 1e-9 to miss a pair."""
+    if percent >= 100:
+        return ROUTES
+    j = percent / 100
+    least = 1.0
+    for both in ((1 + j) / STEP, 2):  # sizes of two sets together, as a multiple of the largest of their class
+        shared, differ = both * np.array([j, 1 - j]) / (2.5 * (1 - j))  # shingles in a group
+        least = min(least, math.exp(-differ) * -math.expm1(-shared))
+    return max(ROUTES, math.ceil(math.log(1e-9) / math.log1p(-least)))
+
+
 def routes(sets: np.ndarray, size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Set numbers and cell keys, such that two similar sets share a key.
 
-    A set is dealt into groups once for its size class, and once for the next class
-    when it may have partners there. Up to ``ROUTES`` groups, some non-empty group is
+    A set is dealt into groups once for its size class, and once for each larger class
+    in which it may have partners. Up to ``route_count`` groups, some non-empty group is
     untouched by the differences, which makes the keys complete; where the groups of a
     small set are too empty for that, each shingle is a key as well. Longer texts use
-    the first ``ROUTES`` of their groups: a group stays untouched with a chance of at
-    least 0.44, so a pair is missed with one below 1e-10, as with hash collisions.
+    the first ``route_count`` of their groups: a group stays untouched with a chance of at
+    least 0.44, so a pair is missed about as rarely as hashes collide.
     """
     owner = (sets >> BITS).astype(np.int64)
     value = sets & LOW
     level = np.maximum(np.ceil(np.log(np.maximum(size, 1) / 8) / math.log(STEP) - 1e-9), 0).astype(int)
-    found = []
-    for up in (0, 1):
+    found, used = [], route_count(percent)
+    for up in range(2 + int(math.log(100 / percent, STEP))):
         top = np.floor(8 * STEP ** (level + up)).astype(int)
-        here = size > 0 if not up else (size > 0) & (100 * size > percent * np.floor(8 * STEP**level))
+        here = size > 0 if not up else (size > 0) & (100 * size > percent * np.floor(8 * STEP ** (level + up - 1)))
         most = differing(percent, top)
         groups = np.ceil(1.25 * most).astype(int) + 2
         group = (value % groups[owner].astype(np.uint64)).astype(np.int64)
-        keep = here[owner] & (group < ROUTES)
-        slot = owner[keep] * ROUTES + group[keep]
+        keep = here[owner] & (group < used)
+        slot = owner[keep] * used + group[keep]
         order = np.argsort(slot, kind="stable")
         slot, content = slot[order], mixed(value[keep][order] + np.uint64(1))
         if not len(slot):
             continue
         begin = np.flatnonzero(np.diff(slot, prepend=-1))
         sums, slot = np.add.reduceat(content, begin), slot[begin]
-        of = slot // ROUTES
-        found.append((of, mixed(sums + mixed((slot % ROUTES + ROUTES * (level[of] + up)).astype(np.uint64)))))
-        poor = here & (groups <= ROUTES) & (np.bincount(of, minlength=len(size)) <= most)
+        of = slot // used
+        found.append((of, mixed(sums + mixed((slot % used + used * (level[of] + up)).astype(np.uint64)))))
+        poor = here & (groups <= used) & (np.bincount(of, minlength=len(size)) <= most)
         single = poor[owner]
         found.append((owner[single], mixed(value[single] + np.uint64(1 << 60))))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))

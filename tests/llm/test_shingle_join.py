@@ -58,6 +58,18 @@ def test_chains_of_edits_at_every_length(spark):
     assert found(df, 4, 85) == all_pairs(dict(df.select("doc_id", "text").collect()), 4, 85)
 
 
+@pytest.mark.parametrize("percent", [60, 30])
+def test_low_similarity_spans_several_sizes(spark, percent):
+    """Texts that lie inside of others up to 100 / ``percent`` times as long."""
+    rng, texts = random.Random(8), []
+    for n in (5, 12, 30, 100, 300, 743, 2000):
+        for share in (percent - 3, percent + 1.5, 85):
+            whole = [f"n{rng.randrange(10**9)}" for _ in range(n)]
+            texts += [" ".join(whole), " ".join(whole[: round(n * share / 100)])]
+    df = documents(spark, texts)
+    assert found(df, 4, percent) == all_pairs(dict(df.select("doc_id", "text").collect()), 4, percent)
+
+
 @pytest.mark.parametrize("hot", [10_000, 20])
 def test_large_group_of_near_copies(spark, monkeypatch, hot):
     """A group larger than one task compares at once, a common line in all texts and many
