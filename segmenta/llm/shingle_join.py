@@ -351,7 +351,13 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
 def one_of_each_group(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of each group of near copies.
 
-    Texts without words have no copies and stay. Of rows that share a ``doc_id`` one
-    stays; rows without a ``doc_id`` are left out."""
-    first = stored(similar_components(docs, k, percent).filter("doc_id = component_id").select("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    Texts without words have no copies and stay. Rows without a ``doc_id`` come last in
+    their group, and different texts may share a ``doc_id``. Rows that are equal in
+    ``doc_id`` and text are one row."""
+    row = F.xxhash64("doc_id", "text")
+    groups = similar_components(docs.select(row.alias("doc_id"), "text"), k, percent)
+    ids = docs.select("doc_id", row.alias("row")).distinct()
+    first = stored(groups.select(F.col("doc_id").alias("row"), "component_id").distinct().join(ids, "row").groupBy("component_id")
+                   .agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")).select("first.row"))
+    rows = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

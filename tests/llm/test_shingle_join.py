@@ -93,6 +93,14 @@ def test_one_of_each_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(d for d, (_, root) in groups.items() if d == root)
 
 
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(words(rng, 40)) for _ in range(4))
+    df = spark.createDataFrame([(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, c), (None, c)], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in one_of_each_group(df).collect()]
+    assert len(kept) == 4 and set(kept) == {(None, a), (None, b), (1, c), (1, d)}
+
+
 def test_empty_table(spark):
     df = documents(spark, ["x"]).limit(0)
     assert similar_components(df).collect() == [] and one_of_each_group(df).collect() == []
