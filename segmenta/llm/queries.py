@@ -18,6 +18,7 @@ from segmenta.llm.nearest import nearest_vectors
 from segmenta.llm.packing import pack_documents
 from segmenta.llm.quality_rules import COUNTS, apply_quality_rules
 from segmenta.llm.quality_votes import fit_voters, quality_score
+from segmenta.llm.repeated_lines import keep_bitmaps, with_kept_lines
 from segmenta.llm.repeated_passages import cut_repeated
 from segmenta.llm.shingle_join import similar_components
 from segmenta.llm.token_counts import count_tokens
@@ -91,3 +92,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return count_tokens(table(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document other documents share, and a digest of what remains."""
+    docs = table(spark, tables_dir, "documents")
+    return with_kept_lines(docs, keep_bitmaps(docs)).select(
+        "row.doc_id", F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
+        F.sha2(F.array_join("kept", "\n").cast("binary"), 256).alias("kept_sha256"))
