@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmenta.llm.repeated_lines import LOWER, UPPER
 from segmenta.llm.storage import stored
@@ -78,6 +79,22 @@ class Reduced:
             yield pd.DataFrame({"row": rows, "key": keys}).drop_duplicates()
 
 
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether one inserted, deleted or replaced letter turns one word into the other."""
+    if a == b or abs(len(a) - len(b)) > 1:
+        return False
+    low, high = 0, min(len(a), len(b))  # their common beginning has at least and at most so many letters
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return a[low + (len(a) >= len(b)):] == b[low + (len(b) >= len(a)):]
+
+
+@F.pandas_udf(T.BooleanType())
+def are_near(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([one_edit_apart(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
 def _own_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in bounded(frames, "word"):
         yield f.assign(key=Reduced(f["word"]).keys())
@@ -86,15 +103,20 @@ def _own_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _near_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in bounded(frames, "word"):
         for keys in Reduced(f["word"]).edited():
-            yield f.iloc[keys["row"]].assign(key=keys["key"].to_numpy())
+            yield pd.DataFrame({"name": f["name"].to_numpy()[keys["row"]], "key": keys["key"]})
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
-    """``word, n, near, near_n`` for each ordered pair of near words in ``vocabulary`` (``word, n``)."""
-    schema = "word string, n long, key long"
-    own = vocabulary.mapInPandas(_own_keys, schema).toDF("near", "near_n", "key")
-    met = vocabulary.mapInPandas(_near_keys, schema).join(own, "key").filter(F.levenshtein("word", "near", 1) == 1)
-    return met.select("word", "n", "near", "near_n").distinct()
+    """``word, n, near, near_n`` for each ordered pair of near words in ``vocabulary`` (``word, n``).
+
+    A long word has many edits, so these carry only a hash of it. Words that share the hash
+    are told apart when the letters are compared.
+    """
+    named = vocabulary.select("word", "n", F.xxhash64("word").alias("name"))
+    own = vocabulary.mapInPandas(_own_keys, "word string, n long, key long").toDF("near", "near_n", "key")
+    edits = named.select("word", "name").mapInPandas(_near_keys, "name long, key long")
+    met = edits.join(own, "key").select("name", "near", "near_n").join(named, "name")
+    return met.filter(are_near("word", "near")).select("word", "n", "near", "near_n").distinct()
 
 
 def last_forms(forms: DataFrame, steps: int) -> DataFrame:
