@@ -53,7 +53,7 @@ class Reduced:
 
     @staticmethod
     def _key(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        return mixed(sums + lengths.astype(np.uint64)).view(np.int64)
+        return mixed(sums + lengths.astype(np.uint64)).astype(np.uint32).view(np.int32)
 
     def keys(self) -> np.ndarray:
         """Key of each reduced word."""
@@ -103,18 +103,18 @@ def _own_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _near_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in bounded(frames, "word"):
         for keys in Reduced(f["word"]).edited():
-            yield pd.DataFrame({"name": f["name"].to_numpy()[keys["row"]], "key": keys["key"]})
+            yield pd.DataFrame({"name": f["name"].to_numpy()[keys["row"]], "key": keys["key"]}, dtype=np.int32)
 
 
 def near_words(vocabulary: DataFrame) -> DataFrame:
     """``word, n, near, near_n`` for each ordered pair of near words in ``vocabulary`` (``word, n``).
 
-    A long word has many edits, so these carry only a hash of it. Words that share the hash
-    are told apart when the letters are compared.
+    There are many edits, so they carry only a short hash of their word. Words that share it
+    are told apart when the letters are compared, as are reduced words that share a key.
     """
-    named = vocabulary.select("word", "n", F.xxhash64("word").alias("name"))
-    own = vocabulary.mapInPandas(_own_keys, "word string, n long, key long").toDF("near", "near_n", "key")
-    edits = named.select("word", "name").mapInPandas(_near_keys, "name long, key long")
+    named = vocabulary.select("word", "n", F.hash("word").alias("name"))
+    own = vocabulary.mapInPandas(_own_keys, "word string, n long, key int").toDF("near", "near_n", "key")
+    edits = named.select("word", "name").mapInPandas(_near_keys, "name int, key int")
     met = edits.join(own, "key").select("name", "near", "near_n").join(named, "name")
     return met.filter(are_near("word", "near")).select("word", "n", "near", "near_n").distinct()
 
