@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Spread rows round-robin over ``n`` partitions; contents are unchanged."""
-    return df.repartition(n)
+def rebalance(df: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Deal the rows over ``n`` partitions, by a hash of ``keys`` if given; contents are unchanged."""
+    return df.repartition(n, *keys)
 
 
 def limit_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -46,13 +46,17 @@ def random_split_label(df: DataFrame, train_weight: float = 0.7, seed: int = 42)
     return df.withColumn("split", F.when(F.rand(seed) < train_weight, F.lit("train")).otherwise(F.lit("test")))
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 42) -> list[DataFrame]:
-    """Random disjoint parts of approximately the given weights, covering every row.
+def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 42,
+                 keys: Sequence[str] = ("file_id", "line_no")) -> list[DataFrame]:
+    """Disjoint parts of about the given weights that cover every row.
 
-    The draw is seeded but depends on the input partitioning; prefer
-    ``keyed_split`` when a repeatable split across runs is needed.
+    A row's part follows from a seeded hash of its ``keys`` (of all columns, if it lacks
+    them), so it is the same however the rows are partitioned.
     """
-    return df.randomSplit(list(weights), seed)
+    keys = keys if set(keys) <= set(df.columns) else df.columns
+    draw = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1_000_000)) / F.lit(1_000_000 / sum(weights))
+    limits = [sum(weights[:i]) for i in range(len(weights))] + [float("inf")]
+    return [df.where((draw >= low) & (draw < high)) for low, high in zip(limits, limits[1:])]
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 42,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from segmenta.operators import edits as ed
 from segmenta.operators import versions
 from segmenta.sources import catalog
+from segmenta.sources.tables import write_new
 
 # Shared SQL pieces: one row per edit id (d), then the trimmed code and its EAN-13 status (s).
 _DEDUP_CTE = """
@@ -57,9 +58,16 @@ SELECT edit_id, code, field, value_text, action, editor, edited_at, received_at,
 """
 
 
-def edit_code_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edits whose trimmed code is not a valid 13-digit barcode, with the reason."""
-    return ed.failing_codes(catalog.edits(spark, tables_dir))
+def edit_code_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
+                         accepted: str | None = None) -> DataFrame:
+    """Edits whose trimmed code is not a valid 13-digit barcode, with the reason.
+
+    They are written to ``quarantine`` with all columns, the other edits to ``accepted`` (by
+    default new folders)."""
+    checked = ed.code_checks(ed.dedup_replays(catalog.edits(spark, tables_dir)))
+    write_new(checked.where(F.col("code_status").isNull()).drop("code_key", "code_status"), accepted or catalog.new_folder(spark, "accepted"))
+    failing = write_new(checked.where(F.col("code_status").isNotNull()).drop("code_key"), quarantine or catalog.new_folder(spark, "quarantine"))
+    return failing.select("edit_id", "code", F.col("code_status").alias("status"))
 
 
 EDIT_CODE_VALIDATION_SQL = "WITH " + _DEDUP_CTE + "," + _CODE_CTES + """
@@ -67,16 +75,6 @@ SELECT edit_id, code, code_status AS status FROM s WHERE code_status IS NOT NULL
 """
 
 
-def quarantine_bad_codes(spark: SparkSession, tables_dir: str, quarantine: str, accepted: str) -> DataFrame:
-    """Write edits with invalid codes to ``quarantine`` and the others to
-    ``accepted`` (Parquet folders); returns the quarantined rows read back."""
-    checked = ed.code_checks(catalog.edits(spark, tables_dir))
-    checked.where(F.col("code_status").isNotNull()).drop("code_key").write.mode("overwrite").parquet(quarantine)
-    checked.where(F.col("code_status").isNull()).drop("code_key", "code_status") \
-        .write.mode("overwrite").parquet(accepted)
-    return spark.read.parquet(quarantine)
-
-
 def edit_value_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit's field as a catalogue feature and its typed value as a number."""
     spec = catalog.feature_spec(spark, tables_dir)

@@ -1,94 +1,90 @@
-"""Incremental product table: merge delivered export files one at a time, in
-delivery order, into a table with one row per code holding all columns of its
-winning line.
-
-Each merged file is committed on its own: the merged table is written as a new
-snapshot folder, then one row naming the file and snapshot is appended to the
-commit log. A restart reads the log and resumes after the last committed file;
-a file whose snapshot was written but not committed is simply merged again,
-which overwrites the same snapshot. Because the winner rule is an associative
-maximum, merging file by file gives the same table as merging everything at
-once.
+"""A product table that takes in export files one at a time, in any order.
+
+Each file is reduced to the winning line of each of its products and written as a part of
+the table; one row in the commit log then makes the part count. A run that stops leaves at
+worst a part without a commit, which nobody reads, and the next run goes on with the files
+that the log doesn't name. So late files and files that no list announced are merged too.
+
+The winner of a product is a maximum, so it doesn't matter in which order parts are merged.
+Reading merges them on the fly; after each run they are written together as one part, so
+that taking in a file costs as much as the file, not as much as the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from segmenta.operators.versions import WINNER_ORDER
+from segmenta.operators.versions import WINNER_ORDER, current_versions
 from segmenta.sources import catalog
 
 
-def _commit_log(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/_commits"
+def commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``part, files``: folder of each committed part and the export files merged into it."""
+    try:
+        return spark.read.schema("part string, files array<bigint>").parquet(f"{table_dir}/commits")
+    except AnalysisException:  # nothing has been committed yet
+        return spark.createDataFrame([], "part string, files array<bigint>")
+
 
+def _commit(rows: DataFrame, table_dir: str, files: list[int]) -> None:
+    part = f"{table_dir}/part-{uuid.uuid4().hex}"
+    rows.write.parquet(part)
+    log = rows.sparkSession.createDataFrame([(part, files)], "part string, files array<bigint>")
+    log.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
 
-def _snapshot(table_dir: str, file_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/snapshot_file={file_id}"
 
+def _current_parts(spark: SparkSession, table_dir: str) -> dict[frozenset[int], str]:
+    """The parts that make up the table, by their files. A part written together from
+    others replaces them, and of two parts of the same files one counts."""
+    parts: dict[frozenset[int], str] = {}
+    for row in sorted(commits(spark, table_dir).collect(), key=lambda r: (-len(r.files), r.part)):
+        if not any(set(row.files) <= files for files in parts):
+            parts[frozenset(row.files)] = row.part
+    return parts
 
-def committed_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The commit log (file_id, snapshot), or None before the first commit."""
-    try:
-        return spark.read.parquet(_commit_log(table_dir))
-    except AnalysisException:
-        return None
-
-
-def _last_commit(spark: SparkSession, table_dir: str):
-    log = committed_files(spark, table_dir)
-    if log is None:
-        return None
-    row = log.orderBy(F.col("file_id").desc()).limit(1).collect()
-    return row[0] if row else None
-
-
-def _winners(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per code: the winning line as a struct ``w`` and its line count."""
-    extra = [c for c in columns if c not in ("code", *WINNER_ORDER)]
-    return lines.groupBy("code").agg(F.max(F.struct(*WINNER_ORDER, *extra)).alias("w"),
-                                     F.count(F.lit(1)).cast("bigint").alias("versions"))
-
-
-def merge_file(spark: SparkSession, export: DataFrame, file_id: int, previous: DataFrame | None) -> DataFrame:
-    """The product table after merging the lines of ``file_id`` into ``previous``."""
-    columns = [c for c in export.columns]
-    lines = export.where(F.col("file_id") == file_id).dropDuplicates(["file_id", "line_no"])
-    incoming = _winners(lines, columns)
-    if previous is not None:
-        extra = [c for c in columns if c not in ("code", *WINNER_ORDER)]
-        stored = previous.select("code", F.struct(*WINNER_ORDER, *extra).alias("w"), "versions")
-        incoming = (stored.unionByName(incoming).groupBy("code")
-                    .agg(F.max("w").alias("w"), F.sum("versions").cast("bigint").alias("versions")))
-    return incoming.select("code", *[F.col(f"w.{c}").alias(c) for c in columns if c != "code"], "versions")
-
-
-def merge_export_files(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Merge every export file not yet committed into the product table under
-    ``table_dir``, committing after each file; returns the current table."""
-    export = catalog.export(spark, tables_dir)
-    files = [int(r["file_id"]) for r in
-             catalog.export_files(spark, tables_dir).select("file_id").orderBy("file_id").collect()]
-    last = _last_commit(spark, table_dir)
-    previous = spark.read.parquet(last["snapshot"]) if last is not None else None
-    done = int(last["file_id"]) if last is not None else None
-    for file_id in files:
-        if done is not None and file_id <= done:
-            continue
-        merged = merge_file(spark, export, file_id, previous)
-        path = _snapshot(table_dir, file_id)
-        merged.write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(file_id, path)], "file_id bigint, snapshot string") \
-            .write.mode("append").parquet(_commit_log(table_dir))
-        previous = spark.read.parquet(path)
-    return read_product_table(spark, table_dir)
+
+def merged_files(spark: SparkSession, table_dir: str) -> set[int]:
+    return set().union(*_current_parts(spark, table_dir))
 
 
 def read_product_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The product table as of the last committed file."""
-    last = _last_commit(spark, table_dir)
-    if last is None:
+    """The table as of the last commit: for each code all columns of its winning line and
+    ``versions``, its number of distinct lines."""
+    parts = list(_current_parts(spark, table_dir).values())
+    if not parts:
         raise ValueError(f"no file has been merged into {table_dir}")
-    return spark.read.parquet(last["snapshot"])
+    rows = spark.read.parquet(*parts)
+    if len(parts) == 1:
+        return rows
+    others = [c for c in rows.columns if c not in ("code", "versions", *WINNER_ORDER)]
+    merged = rows.groupBy("code").agg(F.max(F.struct(*WINNER_ORDER, *others)).alias("line"), F.sum("versions").alias("versions"))
+    return merged.select("code", "line.*", "versions").select(rows.columns)
+
+
+def merge_export_files(spark: SparkSession, tables_dir: str, table_dir: str, at_most: int | None = None) -> DataFrame:
+    """Merge the export's files that ``table_dir`` lacks, lowest ``file_id`` first, one commit
+    each, and return the table. ``at_most`` limits the number of files of this run."""
+    export = catalog.export(spark, tables_dir)
+    merged = merged_files(spark, table_dir)
+    waiting = sorted({r.file_id for r in export.select("file_id").distinct().collect()} - merged)[:at_most]
+    for file_id in waiting:
+        lines = export.where(F.col("file_id") == file_id)
+        _commit(current_versions(lines, export.columns, with_versions=True), table_dir, [file_id])
+    if not merged and not waiting:
+        return current_versions(export.limit(0), export.columns, with_versions=True)
+    parts = _current_parts(spark, table_dir)
+    if len(parts) > 1:
+        _commit(read_product_table(spark, table_dir), table_dir, sorted(set().union(*parts)))
+    return read_product_table(spark, table_dir)
+
+
+def product_table_resume(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The product table built in two runs: the first stops after half of the listed files,
+    the second goes on from what was committed."""
+    table_dir = table_dir or catalog.new_folder(spark, "products")
+    merge_export_files(spark, tables_dir, table_dir, at_most=catalog.export_files(spark, tables_dir).count() // 2)
+    return merge_export_files(spark, tables_dir, table_dir).select("code", "file_id", "line_no", "last_modified_t", "versions")

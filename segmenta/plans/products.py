@@ -11,19 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmenta.operators import sampling, versions
+from segmenta.plans import product_table
 from segmenta.sources import catalog
+from segmenta.sources.tables import write_new
 
 # Upload cap of the ingest job: the first lines of the export, in delivery order.
 UPLOAD_LIMIT = 50_000
 
 
-def upsert_product_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per product code: the winning line of all export files merged in
-    delivery order (newest last_modified_t, then later file, then greater line)
-    and the number of distinct lines of that code."""
-    export = catalog.export(spark, tables_dir)
-    return versions.current_versions(export, with_versions=True).select(
-        "code", "file_id", "line_no", "last_modified_t", "versions")
+def upsert_product_table(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One row per product code: the winning line of all export files (newest
+    last_modified_t, then later file, then greater line) and the number of distinct
+    lines of that code. The table with all columns is kept in ``table_dir``, by default a
+    new folder, and a run goes on after the files already merged there."""
+    table = product_table.merge_export_files(spark, tables_dir, table_dir or catalog.new_folder(spark, "products"))
+    return table.select("code", "file_id", "line_no", "last_modified_t", "versions")
 
 
 UPSERT_PRODUCT_TABLE_SQL = """
@@ -35,9 +37,10 @@ SELECT code, file_id, line_no, last_modified_t, versions FROM r WHERE rn = 1
 """
 
 
-def product_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct line of a product as a version with its validity interval."""
-    return versions.version_history(catalog.export(spark, tables_dir))
+def product_version_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every distinct line of a product as a version with its validity interval, written
+    to ``target`` (by default a new folder)."""
+    return write_new(versions.version_history(catalog.export(spark, tables_dir)), target or catalog.new_folder(spark, "history"))
 
 
 PRODUCT_VERSION_HISTORY_SQL = """
@@ -97,9 +100,12 @@ FROM d JOIN n USING (code, file_id) WHERE d.last_modified_t < n.newest_before
 """
 
 
-def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File lines delivered in several identical copies, with their copy count."""
-    return versions.repeated_lines(catalog.export(spark, tables_dir))
+def duplicate_line_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """File lines delivered in several identical copies, with their copy count. The export
+    with one copy of each line is written to ``target`` (by default a new folder)."""
+    export = catalog.export(spark, tables_dir)
+    write_new(export.dropDuplicates(["file_id", "line_no"]), target or catalog.new_folder(spark, "distinct-lines"))
+    return versions.repeated_lines(export)
 
 
 DUPLICATE_LINE_REPORT_SQL = """
@@ -108,16 +114,16 @@ FROM product_export GROUP BY file_id, line_no HAVING count(*) > 1
 """
 
 
-def write_deduplicated_export(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """Write the export with one copy per (file_id, line_no) to ``target`` and read it back."""
-    export = catalog.export(spark, tables_dir)
-    export.dropDuplicates(["file_id", "line_no"]).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
+def file_row_count_check(spark: SparkSession, tables_dir: str, accepted: str | None = None) -> DataFrame:
+    """Each delivered file's declared line count against the rows actually received.
 
-def file_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each delivered file's declared line count against the rows actually received."""
-    return versions.file_line_counts(catalog.export(spark, tables_dir), catalog.export_files(spark, tables_dir))
+    The lines of files that match are written to ``accepted`` (by default a new folder);
+    those of the others are held back until the sender resolves them."""
+    export = catalog.export(spark, tables_dir)
+    checks = write_new(versions.file_line_counts(export, catalog.export_files(spark, tables_dir)), catalog.new_folder(spark, "file-checks"))
+    matching = checks.where(F.col("status") == "ok").select("file_id")
+    write_new(export.join(matching, "file_id", "left_semi"), accepted or catalog.new_folder(spark, "accepted"))
+    return checks
 
 
 FILE_ROW_COUNT_CHECK_SQL = """
@@ -130,13 +136,6 @@ FROM export_files f LEFT JOIN r USING (file_id)
 """
 
 
-def accepted_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines of files whose declared line count matches what arrived; lines
-    of mismatching files are held back until the sender resolves them."""
-    checks = file_row_count_check(spark, tables_dir).where(F.col("status") == "ok").select("file_id")
-    return catalog.export(spark, tables_dir).join(checks, "file_id", "left_semi")
-
-
 def _reached(lines: DataFrame, group: str, n: int) -> tuple[int, int] | None:
     """The value of ``group`` at which the running count of ``lines`` reaches ``n``, and
     the lines still missing before it; None when there are fewer lines."""

@@ -3,16 +3,20 @@
 Reads are lazy; Catalyst prunes columns and pushes filters into each scan, so
 callers select only what they use.
 
-Model fits pass over their rows many times, so these spread the rows first: a file
-written as one Parquet row group is otherwise read, cached and scanned by one task.
+Model fits pass over their rows many times. A small table may lie in fewer pieces than the
+cluster has cores, so its rows are dealt anew before a fit; a large one is read as it lies.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from segmenta.operators.sampling import rebalance
+from segmenta.session import checkpoint_dir
 from segmenta.spec import FeatureSpec
 
 EXPORT = "product_export"
@@ -31,10 +35,19 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder below the shared checkpoint folder that no other run uses."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def spread(df: DataFrame, keys: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
-    """``df`` dealt over ``spark.sql.shuffle.partitions`` partitions by ``keys``, which should
-    be near-unique. The same rows share a partition whatever the input files or cores."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """``df`` dealt by near-unique ``keys`` (those it has) over as many tasks as run at once, if its files
+    make up fewer; otherwise unchanged, so that a large table is never shuffled for a fit."""
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    split = int(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    tasks = spark.sparkContext.defaultParallelism
+    return rebalance(df, tasks, [k for k in keys if k in df.columns]) if math.ceil(size / split) < tasks else df
 
 
 def export(spark: SparkSession, base: str) -> DataFrame:

@@ -8,13 +8,19 @@ the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenta.operators.sampling import limit_rows
+
 # Text values that mean "missing" in delivered exports, as pandas reads them by default.
 MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                   "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
@@ -25,18 +31,69 @@ def _is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
-                   types: Mapping[str, str] | None = None, multiline: bool = False) -> DataFrame:
-    """Read delimited text with a header.
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files below ``path``, grouped by their first line. Empty files are left out.
+
+    For the time of this read every piece of a file gets a task of its own, which stops
+    after the first lines."""
+    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            if len(f):
+                yield f[f["start"] == 0].head(1)
+                return
+
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"))
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        found = lines.mapInPandas(first, lines.schema).groupBy("value").agg(F.array_sort(F.collect_list("path")).alias("paths")).collect()
+    finally:
+        spark.conf.set(cost, before)
+    return sorted([re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(p)) for p in r.paths] for r in found)
+
+
+PIECE = ["_path", "_start"]
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Rows just read from files with the piece of a file that each comes from and an ``_id`` that
+    grows by one from line to line of it."""
+    return rows.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_id"))
+
+
+def first_lines(placed: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of ``with_places``, in the order of file name and line.
+
+    Only the rows of each piece are counted. That tells which pieces lie before the cap and
+    the number of each of their lines, so nothing is sorted or shuffled."""
+    before = F.sum("_rows").over(Window.orderBy(*PIECE)) - F.col("_rows")
+    pieces = placed.groupBy(PIECE).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first")).withColumn("_before", before)
+    wanted = placed.join(F.broadcast(pieces.where(F.col("_before") < n)), PIECE)
+    return wanted.where(F.col("_before") + F.col("_id") - F.col("_first") < n).drop(*PIECE, "_id", "_rows", "_first", "_before")
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t", types: Mapping[str, str] | None = None,
+                   multiline: bool = False, first: int | None = None) -> DataFrame:
+    """Read delimited text with a header in each file.
 
+    Columns are matched by name, so files may order them differently or lack some (null).
     Every field is read as text first, missing-value tokens become null, then
     columns are cast: to ``types`` where given, otherwise to the narrowest of
     bigint, double or string that holds every value (decided in one aggregation
     pass). ``multiline`` allows quoted line breaks but makes each file one split.
+    ``first`` takes only so many lines, in the order of file name and line.
     """
-    raw = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
-           .option("escape", '"').option("multiLine", multiline).option("inferSchema", False)
-           .csv(path))
+    reader = (spark.read.option("header", True).option("sep", sep).option("quote", '"')
+              .option("escape", '"').option("multiLine", multiline).option("inferSchema", False))
+    groups = files_by_header(spark, path)
+    parts = [reader.csv(files) for files in groups] if len(groups) > 1 else [reader.csv(path)]
+    if first is not None:
+        parts = [with_places(part) for part in parts]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    if first is not None:
+        raw = first_lines(raw, first)
     tokens = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     cleaned = raw.select(*[F.when(~F.array_contains(tokens, F.trim(F.col(f"`{c}`"))), F.col(f"`{c}`"))
                            .alias(c) for c in raw.columns])
@@ -87,10 +144,10 @@ def read_table(spark: SparkSession, target: str, limit: int | None = None,
     return limit_rows(df, limit, order_by) if limit is not None else df
 
 
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[str] | None = None) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order (a top-n, not a global sort), or
-    any ``n`` rows without an order."""
-    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+def write_new(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a folder that doesn't exist yet and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_mart(df: DataFrame, path: str) -> None:

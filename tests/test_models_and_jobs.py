@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, tables_dir
 from segmenta.operators import supervised
-from segmenta.plans import classification, jobs, product_table, products, segmentation
+from segmenta.plans import classification, jobs, segmentation, products
 from segmenta.plans.edit_reports import RESOLVE_FIELD_EDITS_SQL
 from segmenta.sources import catalog, tables
 from segmenta.streaming import edit_streams
@@ -93,21 +93,6 @@ def test_split_laws(spark):
         assert abs(kept - 0.1 * sizes[cat]) <= 4 * math.sqrt(0.09 * sizes[cat]) + 1
 
 
-def test_merge_resumes_after_the_last_committed_file(spark, scratch_dir):
-    base = tables_dir("odd")
-    table_dir = os.path.join(scratch_dir, "products")
-    export = catalog.export(spark, base)
-    first = int(catalog.export_files(spark, base).agg(F.min("file_id")).first()[0])
-    merged = product_table.merge_file(spark, export, first, None)
-    path = f"{table_dir}/snapshot_file={first}"
-    merged.write.parquet(path)
-    spark.createDataFrame([(first, path)], "file_id bigint, snapshot string").write.parquet(f"{table_dir}/_commits")
-    result = product_table.merge_export_files(spark, base, table_dir)
-    expected = duck(base).execute(products.UPSERT_PRODUCT_TABLE_SQL).df()
-    assert_same_rows(result.select("code", "file_id", "line_no", "last_modified_t", "versions").toPandas(), expected)
-    assert product_table.committed_files(spark, table_dir).count() == catalog.export_files(spark, base).count()
-
-
 def test_stream_upsert_survives_a_restart(spark, scratch_dir):
     base = tables_dir("odd")
     edits = catalog.edits(spark, base)

@@ -7,8 +7,9 @@ from __future__ import annotations
 import re
 
 from conftest import tables_dir
-from segmenta.plans import catalog_reports, classification, feature_reports, products
-from segmenta.operators import supervised
+from segmenta.operators import supervised, versions
+from segmenta.plans import catalog_reports, classification, feature_reports, segmentation
+from segmenta.sources import catalog
 
 
 def _plan(df) -> str:
@@ -33,7 +34,7 @@ def test_filters_reach_the_scan(spark):
 
 
 def test_current_versions_aggregate_map_side(spark):
-    plan = _plan(products.upsert_product_table(spark, tables_dir("sf0.001")))
+    plan = _plan(versions.current_versions(catalog.export(spark, tables_dir("sf0.001")), with_versions=True))
     assert "partial_max" in plan and "Exchange hashpartitioning(code" in plan
 
 
@@ -54,3 +55,8 @@ def test_scoring_stays_in_the_jvm(spark):
 
 def test_a_plain_projection_has_no_shuffle(spark):
     assert "Exchange" not in _plan(feature_reports.product_macro_shares(spark, tables_dir("sf0.001")))
+
+
+def test_scoring_a_mart_has_no_shuffle(spark):
+    assert "Exchange" not in _plan(segmentation.segment_model(spark, tables_dir("sf0.001")).transform(
+        segmentation.product_mart(spark, tables_dir("sf0.001"))[0]))
