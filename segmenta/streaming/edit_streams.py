@@ -11,8 +11,8 @@ neither loses nor doubles an edit.
   removed by streaming deduplication on edit_id; each new edit is counted once
   into per-batch partial counts that the reader adds up.
 * ``daily_edit_counts_with_watermark``: the same counts with bounded state. Edits
-  that fall behind the watermark (the latest time seen minus the allowed lateness)
-  are dropped. The reader takes the newest count of each day.
+  that arrive later than the allowed lateness are dropped, however the stream is cut into
+  batches; the watermark only bounds the state. The reader takes the newest count of each day.
 * ``latest_field_values``: streaming upsert of the winning edit per (product,
   feature); the state is a built-in streaming aggregation (maximum of
   (edited_at, edit_id, value)), so a late or replayed edit changes state only
@@ -96,7 +96,8 @@ def start_daily_edit_counts_with_watermark(spark: SparkSession, source_dir: str,
     An edit counts at the earlier of its edit and arrival times, so one edit with a wrong
     clock can't move the watermark ahead and make all later edits look late."""
     stream = edit_stream(spark, source_dir, schema, files_per_trigger)
-    timed = (stream.withColumn("counted_at", F.least("edited_at", "received_at"))
+    on_time = stream.where(F.col("received_at") <= F.col("edited_at") + F.expr(f"INTERVAL '{allowed_lateness}'"))
+    timed = (on_time.withColumn("counted_at", F.least("edited_at", "received_at"))
              .withWatermark("counted_at", allowed_lateness).dropDuplicatesWithinWatermark(["edit_id"]))
     daily = (timed.groupBy(F.window("counted_at", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("edits"),
