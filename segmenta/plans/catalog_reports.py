@@ -231,19 +231,16 @@ def contributor_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = joins.broadcast_if_small(people.select("_key", "kind"))
     current = _current(spark, tables_dir, ["creator"]).select(
         "code", text.simple_key(F.col("creator")).alias("_key"))
-    products = (current.join(kinds, "_key", "left")
-                .groupBy(F.coalesce("kind", F.lit("unregistered")).alias("kind"))
-                .agg(F.count(F.lit(1)).alias("products")))
     edits = (catalog.edits(spark, tables_dir)
              .groupBy("edit_id").agg(F.first(text.simple_key(F.col("editor"))).alias("_key")))
-    made = (edits.join(kinds, "_key", "left")
-            .groupBy(F.coalesce("kind", F.lit("unregistered")).alias("kind"))
-            .agg(F.count(F.lit(1)).alias("edits")))
-    accounts = people.groupBy("kind").agg(F.count(F.lit(1)).alias("contributors"))
-    all_kinds = (accounts.select("kind").union(products.select("kind")).union(made.select("kind")).distinct())
-    out = all_kinds.join(accounts, "kind", "left").join(products, "kind", "left").join(made, "kind", "left")
-    return out.select("kind", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                for c in ("contributors", "products", "edits")])
+    names = ("contributors", "products", "edits")
+
+    def ones(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.coalesce("kind", F.lit("unregistered")).alias("kind"), *[F.lit(int(n == name)).alias(n) for n in names])
+
+    rows = (ones(people, "contributors").union(ones(current.join(kinds, "_key", "left"), "products"))
+            .union(ones(edits.join(kinds, "_key", "left"), "edits")))
+    return rows.groupBy("kind").agg(*[F.sum(n).alias(n) for n in names])
 
 
 CONTRIBUTOR_KIND_SUMMARY_SQL = """
