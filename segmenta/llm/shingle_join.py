@@ -32,6 +32,7 @@ LOW = np.uint64((1 << 54) - 1)
 STEP = 1.5  # ratio of the largest sizes of neighbouring size classes
 ROUTES = 40  # groups of a text that lead to a cell, at least
 COUNTS = 32  # coordinates of a point
+FINE = 256  # coordinates that single sets are told apart by; a multiple of COUNTS
 BOX = 32  # entries of a tree node
 CELL = 4000  # texts of a cell that one task compares
 SAMPLED = 64  # one text in so many shows which keys are too frequent for one task
@@ -192,6 +193,28 @@ def link_sets(sets: Sequence[np.ndarray], labels: np.ndarray, percent: int) -> t
     return labels, links
 
 
+def fine_counts(values: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each of ``FINE`` groups, in one byte each if that is enough."""
+    counts = np.bincount((values & np.uint64(FINE - 1)).astype(np.int64), minlength=FINE)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def with_partner(counts: Sequence[bytes], size: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to a set of another label, as far as their counts tell."""
+    points = np.stack([np.frombuffer(c, np.uint8 if len(c) == FINE else np.uint32) for c in counts]).astype(np.int32)
+    tree = CountTree(points.reshape(len(size), -1, COUNTS).sum(axis=1), size)
+    found = np.zeros(len(size), bool)
+    for a, b in tree.box_pairs(percent):
+        left, right = tree.order[a * BOX: (a + 1) * BOX], tree.order[b * BOX: (b + 1) * BOX]
+        other = labels[left][:, None] != labels[right]
+        if other.any() and not (found[left].all() and found[right].all()):
+            shared = np.minimum(points[left][:, None], points[right][None]).sum(axis=2)
+            able = other & ((100 + percent) * shared >= percent * (size[left][:, None] + size[right]))
+            found[left] |= able.any(axis=1)
+            found[right] |= able.any(axis=0)
+    return found
+
+
 def _spread(keys: DataFrame, hot: DataFrame) -> DataFrame:
     """Keys in order, each in one task; only ``hot`` ones, with their ``members``, in several."""
     parts = F.coalesce(F.ceil(F.col("members") / storage.HOT_ROWS).cast("int"), F.lit(1))
@@ -234,7 +257,22 @@ def _linked(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pd.DataFrame({"name": pd.array(names, "Int64"), "label": pd.array(labels, "Int64"),
                                 "joined": pd.array(joined, "Int64")})
 
-    return grouped(cells.join(sets, "name"), *keys).mapInPandas(run, "name long, label long, joined long")
+    return grouped(cells.join(sets.select("name", "shingles"), "name"), *keys).mapInPandas(run, "name long, label long, joined long")
+
+
+def _with_partner(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``cells`` whose set needs a comparison. Only counts are sent for this, which are
+    much smaller than the sets."""
+    keys, columns = ("cell", "part", "other"), cells.columns
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in whole_groups(frames, *keys):
+            size, labels, found = f["size"].to_numpy(), f["label"].to_numpy(), np.zeros(len(f), bool)
+            for a, b in group_slices(f, *keys):
+                found[a:b] = with_partner(f["counts"].iloc[a:b], size[a:b], labels[a:b], percent)
+            yield f.loc[found, columns]
+
+    return grouped(cells.join(sets.select("name", "size", "counts"), "name"), *keys).mapInPandas(run, cells.schema)
 
 
 def _part(count: Column) -> Column:
@@ -310,8 +348,9 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
         for f in text_pieces(frames):
             sets = shingle_sets(list(f["text"]), k)
             at = np.searchsorted(sets, np.arange(len(f) + 1, dtype=np.uint64) << BITS)
-            _, name = set_names(sets, len(f))
-            yield pd.DataFrame({"name": name, "shingles": [(sets[a:b] & LOW).tobytes() for a, b in zip(at, at[1:])]})
+            size, name = set_names(sets, len(f))
+            each = [sets[a:b] & LOW for a, b in zip(at, at[1:])]
+            yield pd.DataFrame({"name": name, "size": size, "counts": [fine_counts(s) for s in each], "shingles": [s.tobytes() for s in each]})
 
     texts = docs.select("doc_id", "text")
     named_docs = stored(texts.mapInPandas(named, "doc_id long, n_shingles long, name long"))
@@ -330,7 +369,7 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
 
     wanted = stored(named_docs.join(cells.select("name").distinct(), "name", "left_semi")
                     .groupBy("name").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    sets = stored(join_small(texts, wanted, "doc_id").mapInPandas(listed, "name long, shingles binary"))
+    sets = stored(join_small(texts, wanted, "doc_id").mapInPandas(listed, "name long, size long, counts binary, shingles binary"))
 
     # First every set meets the largest group it belongs to; that joins most copies.
     part = _part(F.col("members"))
@@ -339,8 +378,8 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     labels = stored(_linked(first, sets, percent).filter("name is not null").select("name", "label"))
     labels = _join_parts(home, labels, sets, percent)
 
-    # Then cells that still hold several labels are compared in full.
-    links = _linked(_open_pairs(cells, labels), sets, percent).filter("joined is not null")
+    # Then sets are compared in cells that still hold several labels, if their counts allow a link.
+    links = _linked(_with_partner(_open_pairs(cells, labels), sets, percent), sets, percent).filter("joined is not null")
     groups = _renamed(labels, links).withColumnRenamed("label", "group")
     placed = stored(named_docs.join(groups, "name", "left").select("doc_id", "n_shingles", F.coalesce("group", "name").alias("group")))
     first = placed.filter("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from made_up import documents, odd_texts, words
-from segmenta.llm.shingle_join import one_of_each_group, similar_components
+from segmenta.llm.shingle_join import fine_counts, one_of_each_group, similar_components, with_partner
 
 
 def all_pairs(texts: dict[int, str | None], k: int, percent: int) -> dict[int, tuple[int, int]]:
@@ -110,3 +110,20 @@ def test_null_ids_do_not_disturb_others(spark):
     df = documents(spark, ["a b c d e f g"] * 3).union(spark.createDataFrame([(None, "a b c d e f g", "en", "web", 1)], "a long, b string, c string, d string, e long"))
     assert {r.component_id for r in similar_components(df).filter("doc_id is not null").collect()} == {3}
     assert np.isin([r.doc_id for r in one_of_each_group(df).collect()], [3]).all()
+
+
+def test_counts_never_rule_out_a_similar_set():
+    """Sets of made-up numbers: whichever has a similar set of another label must be kept."""
+    rng = np.random.default_rng(4)
+    base = [rng.integers(0, 1 << 54, n, dtype=np.uint64) for n in (1, 5, 60, 900, 70_000)]
+    sets = [np.unique(s) for b in base for s in (b, b[len(b) // 10:], np.append(b[len(b) // 3:], rng.integers(0, 1 << 54, 9, dtype=np.uint64)))]
+    sets += [np.unique(rng.integers(0, 1 << 54, 500, dtype=np.uint64)) for _ in range(60)]
+    size, labels = np.array([len(s) for s in sets]), np.arange(len(sets))
+    found = with_partner([fine_counts(s) for s in sets], size, labels, 85)
+    for i, a in enumerate(sets):
+        shared = np.array([len(np.intersect1d(a, b)) for b in sets])
+        similar = 100 * shared >= 85 * (size[i] + size - shared)
+        similar[i] = False
+        assert found[i] or not similar.any()
+    assert found[-60:].mean() < 0.2
+    assert not with_partner([fine_counts(s) for s in sets], size, np.zeros(len(sets)), 85).any()
