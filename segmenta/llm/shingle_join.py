@@ -375,7 +375,8 @@ def similar_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     part = _part(F.col("members"))
     home = stored(cells.groupBy("name").agg(F.max(F.struct("members", "cell")).alias("c")).select("name", "c.*"))
     first = home.select("name", "cell", part.alias("part"), part.alias("other"), F.col("name").alias("label"))
-    labels = stored(_linked(first, sets, percent).filter("name is not null").select("name", "label"))
+    met = _linked(_with_partner(first, sets, percent), sets, percent).filter("name is not null").select("name", "label")
+    labels = stored(home.select("name").join(met, "name", "left").select("name", F.coalesce("label", "name").alias("label")))
     labels = _join_parts(home, labels, sets, percent)
 
     # Then sets are compared in cells that still hold several labels, if their counts allow a link.
