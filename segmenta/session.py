@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes. Adaptive execution re-plans shuffles at run time:
@@ -39,25 +42,14 @@ def build_session(master: str = "local[*]", app_name: str = "segmenta",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below this folder, so
-    that a lost executor never takes state with it. It must be set by the
-    deployment (or by a test that owns its own scratch folder).
+    Jobs that cut lineage, store models or keep streaming state write below this folder, so
+    that a lost executor never takes state with it. A session that runs on one machine gets
+    a new temporary folder if none is set; on a cluster the setting is required.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use the configured checkpoint folder, or ``default`` only when none is set."""
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        spark.conf.set("spark.checkpoint.dir", default)
-        spark.sparkContext.setCheckpointDir(default)
-        value = default
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(value)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = tempfile.mkdtemp(prefix="segmenta-")
+        spark.conf.set("spark.checkpoint.dir", value)
     return value.rstrip("/")
