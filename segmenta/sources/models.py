@@ -17,6 +17,7 @@ from segmenta.session import checkpoint_dir
 from segmenta.sources.catalog import new_folder
 
 ENTRY = "state string, folder string"
+PUBLISHED = "owner string, version bigint, folder string"
 
 
 def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -26,11 +27,15 @@ def state_of(spark: SparkSession, paths: Sequence[str]) -> str:
     return ":".join(map(str, files.agg(F.count("*"), F.sum(mark)).first()))
 
 
-def _entries(spark: SparkSession, kind: str) -> DataFrame:
+def _entries(spark: SparkSession, kind: str, schema: str = ENTRY) -> DataFrame:
     try:
-        return spark.read.schema(ENTRY).parquet(f"{checkpoint_dir(spark)}/models/{kind}")
+        return spark.read.schema(schema).parquet(f"{checkpoint_dir(spark)}/models/{kind}")
     except AnalysisException:  # no model of this kind yet
-        return spark.createDataFrame([], ENTRY)
+        return spark.createDataFrame([], schema)
+
+
+def _add_entry(spark: SparkSession, kind: str, entry: tuple, schema: str = ENTRY) -> None:
+    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append").parquet(f"{checkpoint_dir(spark)}/models/{kind}")
 
 
 def stored_model(spark: SparkSession, kind: str, paths: Sequence[str], fit: Callable[[str], None]) -> str:
@@ -41,5 +46,22 @@ def stored_model(spark: SparkSession, kind: str, paths: Sequence[str], fit: Call
     if folder is None:
         folder = new_folder(spark, f"model-{kind}")
         fit(folder)
-        spark.createDataFrame([(state, folder)], ENTRY).coalesce(1).write.mode("append").parquet(f"{checkpoint_dir(spark)}/models/{kind}")
+        _add_entry(spark, kind, (state, folder))
     return folder
+
+
+def _latest(spark: SparkSession, kind: str, owner: str) -> tuple[int, str | None]:
+    latest = _entries(spark, kind, PUBLISHED).where(F.col("owner") == owner).agg(F.max(F.struct("version", "folder"))).first()[0]
+    return (latest["version"], latest["folder"]) if latest else (0, None)
+
+
+def publish_model(spark: SparkSession, kind: str, owner: str, folder: str) -> None:
+    """Make the model in ``folder`` the one that scoring jobs of ``owner``, such as a catalogue's path, use."""
+    version, present = _latest(spark, kind, owner)
+    if folder != present:
+        _add_entry(spark, kind, (owner, version + 1, folder), PUBLISHED)
+
+
+def published_model(spark: SparkSession, kind: str, owner: str) -> str | None:
+    """Folder of the model that was published last for ``owner``; None if there is none."""
+    return _latest(spark, kind, owner)[1]
