@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.storage import join_small, stored
@@ -22,6 +22,7 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Spread that each transformed statistic has at least, besides what the group shows.
 LEAST_SPREAD = (0.12, 0.5, 0.5, 0.9)
+GROUP = ["lang_key", "source_key"]
 
 
 def text_counts(texts: list[str | None]) -> pd.DataFrame:
@@ -79,53 +80,53 @@ def _inverted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     d = len(LEAST_SPREAD)
     for f in frames:
         out = []
-        for group, moments in zip(f["group"], f["moments"]):
+        for lang, source, moments in zip(f["lang_key"], f["source_key"], f["moments"]):
             mean, second = np.array(moments[:d]), np.array(moments[d:]).reshape(d, d)
-            out.append((group, mean, np.linalg.inv(second - np.outer(mean, mean) + np.diag(np.square(LEAST_SPREAD))).ravel()))
-        yield pd.DataFrame(out, columns=["group", "centre", "inverse"])
+            out.append((lang, source, mean, np.linalg.inv(second - np.outer(mean, mean) + np.diag(np.square(LEAST_SPREAD))).ravel()))
+        yield pd.DataFrame(out, columns=[*GROUP, "centre", "inverse"])
 
 
-def robust_distance(counts: DataFrame, central: float = 0.75, rounds: int = 4, least_rows: int = 100) -> DataFrame:
+def robust_distance(counts: DataFrame, central: float = 0.75, rounds: int = 4, prior_rows: int = 100) -> DataFrame:
     """Add ``distance``, the squared Mahalanobis distance of each row from its group.
 
-    A group is a language and source; one with fewer than ``least_rows`` rows is
-    joined with the rest of its kind of the same language, and if these are still
-    few, with all such rows. Each round keeps the ``central`` part of every group
-    by the last distance and estimates mean and covariance anew. ``counts`` should
+    A group is a language and source. Each round keeps the ``central`` part of every
+    group by the last distance and estimates mean and covariance anew. An estimate
+    counts its language as ``prior_rows`` further rows, and the language counts the whole
+    table so. A few rows thus say little about their own spread and a large group is
+    judged by itself, with no size at which one turns into the other. ``counts`` should
     be a stored table, as it is read once for each round.
     """
     d = len(LEAST_SPREAD)
-    name = lambda column: F.coalesce(F.col(column), F.lit("\x1e"))
-    small = F.when(F.col("count") < least_rows, F.col("count"))
-    lang, source = name("lang"), name("source")
-    groups = stored(counts.groupBy(lang.alias("lang_key"), source.alias("source_key")).count()
-                    .withColumn("few", F.sum(small).over(Window.partitionBy("lang_key")))
-                    .select("lang_key", "source_key", F.when(small.isNull(), F.concat_ws("\x1f", "lang_key", "source_key"))
-                            .when(F.col("few") >= least_rows, F.col("lang_key")).otherwise("").alias("group")))
-    keyed = counts.select("*", lang.alias("lang_key"), source.alias("source_key"),
-                          F.array(*statistics()).alias("x"))
-    rows = join_small(keyed, groups, ["source_key", "lang_key"]).drop("source_key", "lang_key")
-
-    def moments(part: DataFrame) -> DataFrame:
+    name = lambda column: F.coalesce(F.col(column), F.lit("\x1e")).alias(f"{column}_key")
+    rows = counts.select("*", name("lang"), name("source"), F.array(*statistics()).alias("x"))
+
+    def estimated(part: DataFrame) -> DataFrame:
         x = [F.col("x")[i] for i in range(d)]
-        sums = [F.avg(a) for a in x] + [F.avg(a * b) for a in x for b in x]
-        return stored(part.groupBy("group").agg(F.array(*sums).alias("moments"))
-                      .mapInPandas(_inverted, "group string, centre array<double>, inverse array<double>"))
+        moments = [*x, *(a * b for a in x for b in x)]
+        total = lambda values: [F.sum(v).alias(f"m{i}") for i, v in enumerate(values)]
+        sums = stored(part.groupBy(*GROUP).agg(F.count("*").alias("n"), *total(moments)))
+        columns = [f"m{i}" for i in range(len(moments))]
+        n, *all_rows = sums.agg(F.sum("n"), *total(columns)).first()
+        language = sums.groupBy("lang_key").agg(F.sum("n").alias("n"), *total(columns)).select("lang_key", F.array(*[
+            (F.col(c) + prior_rows * (m / n if n else 0.0)) / (F.col("n") + prior_rows) for c, m in zip(columns, all_rows)]).alias("language"))
+        own = [(F.col(c) + prior_rows * F.col("language")[i]) / (F.col("n") + prior_rows) for i, c in enumerate(columns)]
+        return stored(join_small(sums, stored(language), "lang_key").select(*GROUP, F.array(*own).alias("moments"))
+                      .mapInPandas(_inverted, "lang_key string, source_key string, centre array<double>, inverse array<double>"))
 
     def measured(model: DataFrame) -> DataFrame:
         gap = [F.col("x")[i] - F.col("centre")[i] for i in range(d)]
         total = sum((F.col("inverse")[i * d + j] * gap[i] * gap[j] for i in range(d) for j in range(d)), F.lit(0.0))
-        return join_small(rows, model, "group").withColumn("distance", total).drop("centre", "inverse")
+        return join_small(rows, model, GROUP).withColumn("distance", total).drop("centre", "inverse")
 
     middle = [F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(d)]
     plain = np.diag(1 / np.square(LEAST_SPREAD)).ravel()
-    model = stored(rows.groupBy("group").agg(F.array(*middle).alias("centre"))
+    model = stored(rows.groupBy(*GROUP).agg(F.array(*middle).alias("centre"))
                    .withColumn("inverse", F.array(*[F.lit(float(v)) for v in plain])))
     for _ in range(rounds):
         now = measured(model)
-        limit = stored(now.groupBy("group").agg(F.percentile_approx("distance", central, 1000).alias("limit")))
-        model = moments(join_small(now, limit, "group").filter("distance <= limit"))
-    return measured(model).drop("group", "x")
+        limit = stored(now.groupBy(*GROUP).agg(F.percentile_approx("distance", central, 1000).alias("limit")))
+        model = estimated(join_small(now, limit, GROUP).filter("distance <= limit"))
+    return measured(model).drop(*GROUP, "x")
 
 
 def apply_quality_rules(docs: DataFrame, cutoff: float = 30.0) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from made_up import documents, odd_texts
 from segmenta.llm import packing
 from segmenta.llm.packing import pack_documents
-from segmenta.llm.quality_rules import apply_quality_rules
+from segmenta.llm.quality_rules import COUNTS, LEAST_SPREAD, apply_quality_rules, robust_distance
 from segmenta.llm.token_counts import count_tokens
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -108,3 +108,45 @@ def test_outliers_of_a_group_are_rejected(spark):
     rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(plain + junk)]
     out = {r.doc_id: r.kept for r in apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")).collect()}
     assert np.mean([out[i] for i in range(800)]) > 0.98 and not any(out[i] for i in range(800, 1000))
+
+
+def plain_distances(x: np.ndarray, groups: list[tuple[str, str]], prior: int = 100) -> np.ndarray:
+    """Distances from centres that four rounds over the middle three quarters of each group give."""
+    least, names = np.diag(np.square(LEAST_SPREAD)), sorted(set(groups))
+    own = {g: np.array([h == g for h in groups]) for g in names}
+    part = lambda v, q: np.sort(v)[max(int(np.ceil(q * len(v))) - 1, 0)]
+    model = {g: (np.array([part(c, 0.5) for c in x[m].T]), np.linalg.inv(least)) for g, m in own.items()}
+    distance = np.zeros(len(x))
+    for last in (False,) * 4 + (True,):
+        for g, m in own.items():
+            gap = x[m] - model[g][0]
+            distance[m] = np.einsum("ni,ij,nj->n", gap, model[g][1], gap)
+        if last:
+            return distance
+        moments = np.column_stack([x, (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)])
+        middle = {g: moments[m][distance[m] <= part(distance[m], 0.75)] for g, m in own.items()}
+        mixed = lambda rows, prior_mean: (rows.sum(axis=0) + prior * prior_mean) / (len(rows) + prior)
+        everything = np.concatenate(list(middle.values())).mean(axis=0)
+        for g in names:
+            language = mixed(np.concatenate([v for h, v in middle.items() if h[0] == g[0]]), everything)
+            mean, second = np.split(mixed(middle[g], language), [x.shape[1]])
+            model[g] = mean, np.linalg.inv(second.reshape(len(mean), -1) - np.outer(mean, mean) + least)
+
+
+def test_distances_from_groups_of_every_size(spark):
+    """Groups of one row up to 400; one more row hardly changes how a group is judged."""
+    rng = np.random.default_rng(8)
+    sizes = {("en", "a"): 1, ("en", "b"): 99, ("en", "c"): 101, ("de", "a"): 7, ("de", "b"): 400, ("fr", "a"): 2}
+    groups = [g for g, n in sizes.items() for _ in range(n)]
+    counts = np.column_stack([n := rng.integers(10, 900, len(groups)), n * rng.integers(3, 9, len(n)), *rng.integers(0, 9, (3, len(n)))])
+    counts[0] = 500, 3000, 400, 0, 0  # alone in its group, and full of symbols
+    like_b, like_c = [i for i, g in enumerate(groups) if g == ("en", "b")], [i for i, g in enumerate(groups) if g == ("en", "c")]
+    counts[like_c[:99]] = counts[like_b]
+    rows = [(i, *g, *map(int, c)) for i, (g, c) in enumerate(zip(groups, counts))]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
+    got = robust_distance(df).toPandas().sort_values("doc_id")["distance"].to_numpy()
+    words, chars, symbols, lines, repeats = counts.T.astype(float)
+    words += 20
+    x = np.column_stack([np.log((chars + 110) / words), *(np.log1p(100 * a / b) for a, b in ((symbols, words), (lines, np.sqrt(words)), (repeats, words)))])
+    assert np.allclose(got, plain_distances(x, groups), rtol=1e-6, atol=1e-9)
+    assert got[0] > 30 and np.allclose(got[like_b], got[like_c[:99]], rtol=0.2, atol=0.2)
