@@ -1,5 +1,9 @@
 """Nearest vectors by inner product, searched in one vantage-point tree per shard.
 
+Shards are parts of regions, each the vectors nearest to one pivot. A query first meets
+one shard of its own region. What it finds there rules out whole regions, so that
+only the others have to be searched.
+
 Adding one coordinate makes all vectors equally long, so the largest inner product
 is the smallest distance. A tree node keeps the range of distances between its
 vantage point and each half of its vectors; by the triangle inequality a half
@@ -16,7 +20,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from segmenta.llm.storage import stored
+from segmenta.llm.storage import join_small, stored
+
+REGIONS = 256  # at most; pivots are sent to every task
+SHARD = ["size", "region", "part"]
+
+
+def lifted(points: np.ndarray, longest: float) -> np.ndarray:
+    """``points`` with one more coordinate that makes all of them ``longest`` long."""
+    return np.column_stack([points, np.sqrt(np.maximum(longest**2 - (points**2).sum(axis=1), 0))])
 
 
 class VantageTree:
@@ -27,8 +39,7 @@ class VantageTree:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, longest: float, leaf: int = 256):
         self.longest = longest
-        extra = np.sqrt(np.maximum(longest**2 - (points**2).sum(axis=1), 0))
-        full = np.column_stack([points, extra])
+        full = lifted(points, longest)
         order = np.argsort(ids, kind="stable")
         nodes, vantage, open_ = [(0, len(ids), 0, 0.0, 0.0, 0.0, 0.0)], [np.zeros(full.shape[1])], [0]
         while open_:
@@ -63,9 +74,11 @@ class VantageTree:
             tree.__dict__.update({k: parts[k] for k in parts.files})
         return tree
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float,
+               floor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` best vectors of each query, best first,
-        ties to the smaller id; missing places hold -inf.
+        ties to the smaller id; missing places hold -inf. Vectors below a query's
+        ``floor`` may be left out.
 
         A half is skipped when ``factor`` times its least possible distance exceeds
         the k-th distance found so far; factor 1 gives the exact result."""
@@ -78,7 +91,7 @@ class VantageTree:
             a, b = self.nodes[node, :2].astype(int)
             found = queries[rows] @ self.points[a:b].T
             found[query_ids[rows][:, None] == self.ids[a:b]] = -np.inf
-            better = found.max(axis=1, initial=-np.inf) >= best[rows, -1]
+            better = found.max(axis=1, initial=-np.inf) >= np.maximum(best[rows, -1], floor[rows])
             rows, found = rows[better], found[better]
             score = np.column_stack([best[rows], found])
             name = np.column_stack([names[rows], np.broadcast_to(self.ids[a:b], found.shape)])
@@ -115,7 +128,7 @@ class VantageTree:
             for side in (0, 1):
                 low, high = self.nodes[node, 3 + 2 * side: 5 + 2 * side]
                 least = np.maximum(np.maximum(low - far, far - high), 0)
-                reach = np.sqrt(np.maximum(norm2[rows] - 2 * best[rows, -1], 0))
+                reach = np.sqrt(np.maximum(norm2[rows] - 2 * np.maximum(best[rows, -1], floor[rows]), 0))
                 walk(child + side, rows[factor * least <= reach + 1e-9], False)
 
         walk(0, np.arange(n), True)
@@ -137,40 +150,89 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, factor:
     ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query
-    is never its own neighbour. Unusable vectors take no part, and vectors meet only
-    those of the same number of components. Queries go to the trees in blocks, and
-    every tree sees every query. Empty tables give no rows.
+    is never its own neighbour, and one that is repeated counts once. Unusable vectors
+    take no part, and vectors meet only those of the same number of components. Queries
+    go to a tree in blocks. Empty tables give no rows.
     """
     points = usable_vectors(vectors).withColumn("size", F.size("embedding"))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
     rows, longest = points.agg(F.count("*"), F.max(norm)).first()
-    shards = -(-rows // shard_rows) or 1
+    longest = (longest or 0.0) * (1 + 1e-12)
+    slack = 1e-6 * longest  # covers the rounding of distances
+    chosen = points.orderBy(F.xxhash64("vec_id", F.lit(2)), "vec_id").limit(min(REGIONS, -(-rows // shard_rows))).collect()
+    pivots = {n: lifted(np.unique([r["embedding"] for r in chosen if r["size"] == n], axis=0), longest) for n in {r["size"] for r in chosen}}
+
+    def dealt(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each vector with its nearest pivot and the distance; 0 where no pivot has its size."""
+        for f in frames:
+            for n, own in f.groupby("size"):
+                x = lifted(np.stack(own["embedding"].to_numpy()).astype(float), longest)
+                far = np.sqrt(np.maximum(2 * longest**2 - 2 * x @ pivots[n].T, 0)) if n in pivots else np.zeros((len(x), 1))
+                yield own.assign(region=far.argmin(axis=1), far=far.min(axis=1))
 
     def planted(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
-        tree = VantageTree(f["vec_id"].to_numpy(np.int64), np.stack(f["embedding"].to_numpy()).astype(float),
-                           longest * (1 + 1e-12))
-        return pd.DataFrame({"size": [key[0]], "shard": [key[1]], "tree": [tree.pack()]})
-
-    trees = stored(points.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-                   .groupBy("size", "shard").applyInPandas(planted, "size int, shard int, tree binary"))
-
-    asked = usable_vectors(queries).withColumn("size", F.size("embedding"))
-    blocks = -(-asked.count() // block_rows) or 1
-    block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int")
-    asked = asked.groupBy("size", block.alias("block")).agg(F.collect_list("vec_id").alias("ids"),
-                                                            F.flatten(F.collect_list("embedding")).alias("values"))
-    meetings = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-                .join(trees, ["size", "shard"]).repartition(shards * blocks, "shard", "block"))
-
-    def found(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tree = VantageTree(f["vec_id"].to_numpy(np.int64), np.stack(f["embedding"].to_numpy()).astype(float), longest)
+        return pd.DataFrame([(*key, tree.pack())], columns=[*SHARD, "tree"])
+
+    part = lambda seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.col("parts")).cast("int")
+    placed = stored(points.mapInPandas(dealt, "vec_id long, embedding array<double>, size int, region int, far double"))
+    regions = stored(placed.groupBy("size", "region").agg(F.ceil(F.count("*") / shard_rows).alias("parts"), F.min("far").alias("low"), F.max("far").alias("high")))
+    parts = regions.select("size", "region", "parts")
+    trees = stored(join_small(placed, parts, ["size", "region"]).withColumn("part", part(0))
+                   .groupBy(*SHARD).applyInPandas(planted, "size int, region int, part int, tree binary"))
+    limits = {n: np.tile([[np.inf], [-np.inf]], len(v)) for n, v in pivots.items()}  # of an empty region
+    for r in regions.filter(F.col("size").isin(list(pivots))).collect():
+        limits[r["size"]][:, r["region"]] = r["low"], r["high"]
+
+    def at_home(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for ids, values, tree in zip(f["ids"], f["values"], f["tree"]):
-                ids = np.asarray(ids, np.int64)
-                names, scores = VantageTree.unpack(tree).search(ids, np.asarray(values, float).reshape(len(ids), -1), k, factor)
-                real = np.isfinite(scores)
-                yield pd.DataFrame({"query_id": np.repeat(ids, k)[real.ravel()], "vec_id": names[real], "score": scores[real]})
+            for n, own in f.groupby("size"):
+                q = np.stack(own["embedding"].to_numpy()).astype(float)
+                yield own.assign(region=(q @ pivots[n][:, :-1].T).argmax(axis=1) if n in pivots else 0)
 
+    def in_reach(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query with the regions that may hold a vector as near as its k-th so far."""
+        for f in frames:
+            for n, own in f.groupby("size"):
+                near = np.ones((len(own), 1), bool)
+                if n in pivots:
+                    q = np.stack(own["embedding"].to_numpy()).astype(float)
+                    norm2 = (q**2).sum(axis=1, keepdims=True) + longest**2
+                    far = np.sqrt(np.maximum(norm2 - 2 * q @ pivots[n][:, :-1].T, 0))
+                    least = np.maximum(limits[n][0] - far, far - limits[n][1])
+                    near = factor * least <= np.sqrt(np.maximum(norm2 - 2 * own[["floor"]].to_numpy(), 0)) + slack
+                yield own.assign(regions=[np.flatnonzero(r) for r in near])
+
+    def found(asked: pd.DataFrame, tree: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or tree.empty:
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        ids = asked["vec_id"].to_numpy(np.int64)
+        names, scores = VantageTree.unpack(tree["tree"][0]).search(
+            ids, np.stack(asked["embedding"].to_numpy()).astype(float), k, factor, asked["floor"].to_numpy())
+        real = np.isfinite(scores)
+        return pd.DataFrame({"query_id": np.repeat(ids, k)[real.ravel()], "vec_id": names[real], "score": scores[real]})
+
+    def searched(asked: DataFrame) -> DataFrame:
+        """The best of each query in its shard. A shard with many queries is met block by block."""
+        blocks = stored(asked.groupBy(*SHARD).agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+        block = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.col("blocks")).alias("block")
+        left = join_small(asked, blocks, SHARD).select(*SHARD, block, "vec_id", "embedding", "floor")
+        right = join_small(trees, blocks, SHARD).select(*SHARD, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "tree")
+        return stored(left.groupBy(*SHARD, "block").cogroup(right.groupBy(*SHARD, "block"))
+                      .applyInPandas(found, "query_id long, vec_id long, score double"))
+
+    query = "vec_id long, embedding array<double>, size int"
+    asked = usable_vectors(queries).dropDuplicates(["vec_id"]).withColumn("size", F.size("embedding")).mapInPandas(at_home, f"{query}, region int")
+    asked = stored(join_small(asked, parts, ["size", "region"], "left").withColumn("part", part(3)).drop("parts"))
+    first = searched(asked.filter("part is not null").withColumn("floor", F.lit(float("-inf"))))
+    lowest = F.min("score") - F.lit(1e-9) * (1 + F.abs(F.min("score")))
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") >= k, lowest).alias("floor"))
+    others = (asked.withColumnsRenamed({"region": "home", "part": "met"}).join(floors, "vec_id", "left")
+              .select("vec_id", "embedding", "size", "home", "met", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+              .mapInPandas(in_reach, f"{query}, home int, met int, floor double, regions array<int>")
+              .withColumn("region", F.explode("regions")).drop("regions"))
+    others = (join_small(others, parts, ["size", "region"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
+              .filter(~(F.col("region").eqNullSafe(F.col("home")) & F.col("part").eqNullSafe(F.col("met")))))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (meetings.select("ids", "values", "tree").mapInPandas(found, "query_id long, vec_id long, score double")
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return (first.union(searched(others)).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

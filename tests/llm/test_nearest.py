@@ -14,8 +14,8 @@ def vectors(spark, x: np.ndarray, extra=()):
     return spark.createDataFrame([(i, [float(v) for v in row], 0, "?") for i, row in enumerate(x)] + list(extra), VECTOR)
 
 
-@pytest.mark.parametrize("factor", [1.0, 1.5])
-def test_search(spark, factor):
+@pytest.mark.parametrize("factor, shard_rows", [(1.0, 900), (1.0, 150), (1.5, 150)])
+def test_search(spark, factor, shard_rows):
     """With ties, unusable vectors and many equal ones. The relaxed search finds nine in ten."""
     rng = np.random.default_rng(0)
     x = (rng.normal(size=(40, 16))[rng.integers(0, 40, 3000)] + 0.3 * rng.normal(size=(3000, 16))).astype(np.float32)
@@ -23,7 +23,7 @@ def test_search(spark, factor):
     odd = [(5000, None, 0, ""), (5020, [0.0] * 16, 0, ""), (5040, [float("nan")] * 16, 0, ""), (5060, [None] * 16, 0, ""),
            (5080, [float("inf")] * 16, 0, ""), (5100, [], 0, ""), (5120, [1.0, 2.0], 0, "")]
     df = vectors(spark, x, odd)
-    got = nearest_vectors(df, df.filter("vec_id % 20 = 0"), k=20, factor=factor, shard_rows=900, block_rows=60).toPandas()
+    got = nearest_vectors(df, df.filter("vec_id % 20 = 0").union(df.filter("vec_id = 20")), k=20, factor=factor, shard_rows=shard_rows, block_rows=60).toPandas()
     asked = np.arange(0, 3000, 20)
     scores = x[asked].astype(float) @ x.T.astype(float)
     scores[np.arange(len(asked)), asked] = -np.inf
