@@ -4,18 +4,19 @@
 that length in it with the smallest hash. Equal strings have equal anchors, so strings
 meet by the hash of their anchor, and a text has one anchor for every hundred bytes or so.
 
-**What repeats.** The strings of one anchor overlap in one segment of text. Segments
-that occur twice are repeated as a whole. Where an anchor has different segments, an
-index over them tells the longest match of each position.
+**What repeats.** The strings of one anchor overlap in one segment of text. An index over
+the segments of an anchor tells the longest match of each position. However often a segment
+occurs, two copies of it are indexed, and what the index finds holds for all of them.
 
-**Frequent passages.** An index has to fit a task. Where thousands of different texts
-share an anchor, their strings are therefore counted one by one, by hash. Anchors too
-frequent for one task are counted by Spark before any of their rows meet.
+**Frequent passages.** An index has to fit a task. Where thousands of different segments
+share an anchor, each is indexed with its own copies only, and strings that different
+segments share are counted one by one, by hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,21 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmenta.llm.grouped import group_pieces, grouped, whole_groups
+from segmenta.llm.grouped import group_pieces, grouped
 from segmenta.llm.run_index import RunIndex
-from segmenta.llm.storage import hot_keys, join_counted, join_small, stored
+from segmenta.llm.storage import join_counted, join_small, stored
 from segmenta.llm.words import RangeHash, bounded
 
 PLACE = np.uint64(28)  # bits for a position in the values that choose an anchor
-WIDE = 2000  # segments of an anchor beyond which its strings are counted one by one
+WIDE = 2000  # segments of an anchor beyond which the strings they share are counted one by one
 INDEX_BYTES = 1_000_000
-MET = "doc_id long, start int, end int, key long, open boolean, wide boolean"
+ASKED = ("start", "end", "key", "segment", "copies", "open")
 
 
 def encoded(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def all_encoded(texts: Iterable[str | None]) -> list[bytes]:
+    return [encoded(t) for t in texts]
+
+
 def anchors(texts: list[bytes], length: int) -> pd.DataFrame:
     """One row for each anchor: text number, first string, number of strings, and hashes
     of anchor and segment."""
@@ -67,57 +72,30 @@ def anchors(texts: list[bytes], length: int) -> pd.DataFrame:
                          "segment": hashed(begin, begin + strings + length - 1).view(np.int64)})
 
 
-def _met(frames: Iterator[pd.DataFrame], length: int, wide: int) -> Iterator[pd.DataFrame]:
-    """Anchors by key -> spans of segments that occur again (``key`` null), and one of
-    each kind of segment where a key has several (``open`` when it occurs once)."""
-    for f in whole_groups(frames, "key"):
-        if f.empty:
-            continue
-        key, segment = f["key"].to_numpy(), f["segment"].to_numpy()
-        new_key = np.concatenate([[True], key[1:] != key[:-1]])
-        new = new_key | np.concatenate([[True], segment[1:] != segment[:-1]])
-        copies = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1]
-        kinds = np.bincount(np.cumsum(new_key) - 1, new)[np.cumsum(new_key) - 1]
-        f["end"] = f["start"] + f["strings"] + length - 1
-        f["open"], f["wide"] = copies == 1, kinds > wide
-        yield f[copies > 1].assign(key=pd.NA)[["doc_id", "start", "end", "key", "open", "wide"]]
-        yield f[new & (kinds > 1)][["doc_id", "start", "end", "key", "open", "wide"]]
-
-
-def _met_hot(rows: DataFrame, length: int) -> DataFrame:
-    """The result of ``_met`` for anchors too frequent for one task."""
-    kinds = stored(rows.groupBy("key", "segment").agg(F.count("*").alias("count"), F.min(F.struct("doc_id", "start", "strings")).alias("one")))
-    again = join_counted(rows, kinds.filter("count > 1").select("key", "segment", "count"), ["key", "segment"])
-    end = (F.col("start") + F.col("strings") + length - 1).alias("end")
-    return (again.select("doc_id", "start", end, F.lit(None).cast("long").alias("key"), F.lit(False).alias("open"), F.lit(True).alias("wide"))
-            .union(kinds.select("one.*", "key", "count").select("doc_id", "start", end, "key", F.col("count") == 1, F.lit(True))))
-
-
-def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _segments(frames: Iterator[pd.DataFrame], encode: Callable) -> Iterator[pd.DataFrame]:
     """Texts with the segments asked of them -> the bytes of each segment."""
     for f in bounded(frames, chars=500_000):
         out = []
-        for doc, text, *asked in f[["doc_id", "text", "start", "end", "key", "open"]].itertuples(False, None):
-            data = encoded(text)
-            out += [(key, doc, start, open_, data[start:end]) for start, end, key, open_ in zip(*(a.tolist() for a in asked))]
-        yield pd.DataFrame(out, columns=["key", "doc_id", "start", "open", "bytes"])
+        for doc, data, *asked in zip(f["doc_id"], encode(f["text"]), *(f[c] for c in ASKED)):
+            out += [(doc, start, *rest, data[start:end]) for start, end, *rest in zip(*(a.tolist() for a in asked))]
+        yield pd.DataFrame(out, columns=["doc_id", "start", *ASKED[2:], "bytes"])
 
 
-def _strings(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+def _strings(frames: Iterator[pd.DataFrame], length: int, encode: Callable) -> Iterator[pd.DataFrame]:
     """Texts with the segments asked of them -> the hash of each string of the segments."""
     for f in bounded(frames, chars=500_000):
-        for doc, text, start, end, key, open_ in f[["doc_id", "text", "start", "end", "key", "open"]].itertuples(False, None):
+        for doc, data, start, end, key, open_ in zip(f["doc_id"], encode(f["text"]), f["start"], f["end"], f["key"], f["open"]):
             strings = end - start - length + 1
             at = np.arange(strings.sum()) + np.repeat(start - (np.cumsum(strings) - strings), strings)
-            hashed = RangeHash(np.frombuffer(encoded(text), np.uint8))
+            hashed = RangeHash(np.frombuffer(data, np.uint8))
             yield pd.DataFrame({"key": np.repeat(key, strings), "string": hashed(at, at + length).view(np.int64), "doc_id": doc,
                                 "start": at, "open": np.repeat(open_, strings)})
 
 
 def _indexed(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Segments by key -> spans of strings that have a match elsewhere. Segments of
-    different keys share no string, so many keys are indexed together."""
-    def spans(f: pd.DataFrame) -> pd.DataFrame:
+    """Segments by key -> spans of the open ones whose strings have a match elsewhere.
+    Segments of different keys share no string, so many keys are indexed together."""
+    for f in group_pieces(frames, "key", column="bytes", size=INDEX_BYTES):
         index = RunIndex(list(f["bytes"]))
         found = np.flatnonzero((index.matches() >= length) & f["open"].to_numpy()[index.text])
         text = index.text[found]
@@ -125,10 +103,7 @@ def _indexed(frames: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFra
         a, b = found[first], found[np.append(first[1:], True)[: len(found)]]
         of = index.text[a]
         shift = f["start"].to_numpy()[of] - (index.ends - f["bytes"].str.len().to_numpy())[of]
-        return pd.DataFrame({"doc_id": f["doc_id"].to_numpy()[of], "start": a + shift, "end": b + shift + length})
-
-    for f in group_pieces(frames, "key", column="bytes", size=INDEX_BYTES):
-        yield spans(f)
+        yield f[["doc_id", "segment", "copies"]].iloc[of].assign(start=a + shift, end=b + shift + length)
 
 
 def merged(spans: DataFrame) -> DataFrame:
@@ -144,44 +119,55 @@ def merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id").agg(joined.alias("cuts"))
 
 
-def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 400, encode: Callable[[Iterable[str | None]], list[bytes]] = all_encoded) -> DataFrame:
     """``doc_id, cuts``: the byte ranges (start, end) of each text that are covered by a
     string of ``length`` bytes which also starts anywhere else in ``docs``.
 
-    Texts are taken as UTF-8; null counts as empty, and texts shorter than ``length``
-    have no such string. Texts without any are left out. ``doc_id`` names a text: rows that
-    share it are copies, and all of them are repeated. Other columns are ignored.
+    Texts are taken as UTF-8, or as what ``encode`` makes of them; null counts as empty, and
+    texts shorter than ``length`` have no such string. Texts without any are left out, so an
+    empty table gives an empty one. ``doc_id`` names a text: rows that share it are copies,
+    and all of them are repeated. Other columns are ignored.
     """
     def anchored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in bounded(frames, chars=500_000):
-            found = anchors([encoded(t) for t in f["text"]], length)
+            found = anchors(encode(f["text"]), length)
             yield found.assign(doc_id=f["doc_id"].to_numpy()[found["text"]]).drop(columns="text")
 
-    texts, wide = docs.select("doc_id", "text"), WIDE
+    texts = docs.select("doc_id", "text")
     found = stored(texts.mapInPandas(
         anchored, "doc_id long, start int, strings int, key long, segment long"))
-    hot = F.broadcast(stored(hot_keys(found.groupBy("key").count())).select("key"))
-    met = stored(grouped(found.join(hot, "key", "left_anti"), "key").sortWithinPartitions("key", "segment")
-                 .mapInPandas(lambda fs: _met(fs, length, wide), MET)
-                 .unionByName(_met_hot(found.join(hot, "key", "left_semi"), length)))
+    again = stored(found.groupBy("key").count().filter("count > 1"))
+    end = (F.col("start") + F.col("strings") + length - 1).alias("end")
+    met = stored(join_counted(found, again, ["key"]).select("doc_id", "start", end, "key", "segment"))
+
+    place = F.struct("doc_id", "start", "end")
+    kinds = stored(met.groupBy("key", "segment").agg(F.count("*").alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")))
+    wide = stored(kinds.groupBy("key").count().filter(F.col("count") > WIDE).select("key", F.lit(True).alias("wide")))
+    kinds = join_small(kinds, wide, "key", "left")
 
     def asked(segments: DataFrame) -> DataFrame:
         """The texts that hold ``segments``, with their places as arrays."""
-        fields = ("start", "end", "key", "open")
-        places = segments.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("asked"))
+        places = segments.groupBy("doc_id").agg(F.collect_list(F.struct(*ASKED)).alias("asked"))
         some = join_small(texts, stored(segments.select("doc_id").distinct()), "doc_id").distinct()
-        return some.join(places, "doc_id").select("doc_id", "text", *(F.col("asked")[c].alias(c) for c in fields))
+        return some.join(places, "doc_id").select("doc_id", "text", *(F.col("asked")[c].alias(c) for c in ASKED))
+
+    def copy(which: str, open_: bool) -> DataFrame:
+        key = F.when(F.col("wide"), F.col("segment")).otherwise(F.col("key")).alias("key")
+        return kinds.filter("copies > 1 or wide is null").select(f"{which}.*", key, "segment", "copies", F.lit(open_).alias("open"))
 
-    segments = asked(met.filter("key is not null and not wide")).mapInPandas(
-        _segments, "key long, doc_id long, start int, open boolean, bytes binary")
-    indexed = grouped(segments, "key").mapInPandas(lambda fs: _indexed(fs, length), "doc_id long, start int, end int")
+    segments = asked(copy("one", True).union(copy("other", False).filter("copies > 1"))).mapInPandas(
+        lambda fs: _segments(fs, encode), "doc_id long, start int, key long, segment long, copies long, open boolean, bytes binary")
+    indexed = stored(grouped(segments, "key").mapInPandas(
+        lambda fs: _indexed(fs, length), "doc_id long, segment long, copies long, start int, end int"))
+    copied = indexed.filter("copies > 1").groupBy("segment").agg(F.max("copies").alias("count"))
 
-    strings = stored(asked(met.filter("key is not null and wide")).mapInPandas(
-        lambda fs: _strings(fs, length), "key long, string long, doc_id long, start int, open boolean"))
+    strings = stored(asked(kinds.filter("wide").select("one.*", "key", "segment", "copies", (F.col("copies") == 1).alias("open"))).mapInPandas(
+        lambda fs: _strings(fs, length, encode), "key long, string long, doc_id long, start int, open boolean"))
     twice = stored(strings.groupBy("key", "string").count().filter("count > 1"))
     counted = (join_counted(strings, twice, ["key", "string"]).filter("open")
                .select("doc_id", "start", (F.col("start") + length).alias("end")))
-    return merged(met.filter("key is null").select("doc_id", "start", "end").union(indexed).union(counted))
+    spans = [join_counted(met, stored(copied), ["segment"]), indexed.filter("copies = 1"), counted]
+    return merged(reduce(DataFrame.union, (s.select("doc_id", "start", "end") for s in spans)))
 
 
 @F.pandas_udf(T.BinaryType())

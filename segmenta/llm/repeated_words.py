@@ -1,100 +1,60 @@
 """Cut passages of many words that occur more than once in a corpus.
 
-**Where to look.** Every run of ``count`` words has an anchor: the piece of a third of
-that length in it with the smallest hash. Equal runs have equal anchors, so only runs
-whose anchor occurs again can repeat, and a text has one anchor for every 18 words or so.
-
-**What repeats.** The runs of one anchor overlap in one stretch of text. Where all
-stretches of an anchor are equal, they repeat as a whole. The runs of the others are
-counted one by one, by hash.
+A text is written as the hashes of its words, eight bytes each. A run of words repeats
+exactly where its hashes do, whatever white space lies between the words, so the search
+for repeated byte strings finds it. A string that starts within a hash repeats only along
+with the whole words around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from segmenta.llm.repeated_passages import merged, with_remaining, without_cuts
-from segmenta.llm.storage import join_counted, join_small, stored
-from segmenta.llm.words import RangeHash, Words, bounded, split_words
-
-PLACE = np.uint64((1 << 28) - 1)  # bits for a position in the values that choose an anchor
-
+from segmenta.llm.repeated_passages import encoded, repeated_passages, with_remaining
+from segmenta.llm.storage import join_small, stored
+from segmenta.llm.words import split_words
 
-def cut_ends(w: Words) -> np.ndarray:
-    """Where a cut behind each word ends: at the next word, or with the text."""
-    text_ends = np.append(w.begins[1:], len(w.data)) - 1
-    return np.minimum(np.append(w.starts[1:], len(w.data)), text_ends[w.text])
+HASH_BYTES = 8
 
 
-def anchors(w: Words, count: int) -> pd.DataFrame:
-    """One row for each anchor: text number, first run (by its first word in the text),
-    number of runs, byte range, and hashes of anchor and stretch."""
-    gram = max(count // 3, 1)
-    runs = np.flatnonzero(w.text[: max(len(w.text) - count + 1, 0)] == w.text[count - 1:])
-    if not len(runs):
-        return pd.DataFrame({c: np.zeros(0, np.int64) for c in ("text", "first", "runs", "start", "end", "key", "stretch")})
-    hashed = RangeHash(w.hashes)
-    at = np.arange(len(w.text) - gram + 1)
-    names = hashed(at, at + gram)
-    low = np.lib.stride_tricks.sliding_window_view((names & ~PLACE) | at.astype(np.uint64), count - gram + 1).min(axis=1)
-    chosen, owner = (low[runs] & PLACE).astype(np.int64), w.text[runs]
-    new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
-    first, text, n = runs[new], owner[new], np.diff(np.append(new, len(runs)))
-    last = first + n + count - 2
-    return pd.DataFrame({"text": text, "first": first - np.searchsorted(w.text, text), "runs": n,
-                         "start": w.starts[first] - w.begins[text], "end": cut_ends(w)[last] - w.begins[text],
-                         "key": names[chosen[new]].view(np.int64), "stretch": hashed(first, last + 1).view(np.int64)})
+def word_hashes(texts: Iterable[str | None]) -> list[bytes]:
+    """The hashes of the words of each text, one after the other."""
+    w = split_words(list(texts))
+    data, ends = w.hashes.tobytes(), np.cumsum(w.count()) * HASH_BYTES
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _runs(frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    """Texts with the stretches asked of them -> hash and byte range of each run in these."""
-    for f in bounded(frames, chars=500_000):
-        w = split_words(list(f["text"]))
-        row = np.repeat(np.arange(len(f)), f["first"].str.len())
-        first, n = np.concatenate(f["first"].to_list()), np.concatenate(f["runs"].to_list())
-        at = np.repeat(first + np.searchsorted(w.text, row) - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        begin = w.begins[w.text[at]]
-        yield pd.DataFrame({"run": RangeHash(w.hashes)(at, at + count).view(np.int64), "name": f["name"].to_numpy()[w.text[at]],
-                            "start": w.starts[at] - begin, "end": cut_ends(w)[at + count - 1] - begin})
+@F.pandas_udf(T.BinaryType())
+def without_words(text: pd.Series, cuts: pd.Series) -> pd.Series:
+    """The UTF-8 bytes of each text without the words whose hashes ``cuts`` covers, and
+    without the white space behind them."""
+    def kept(t: str | None, ranges) -> bytes:
+        data = encoded(t)
+        if ranges is None:
+            return data
+        starts, at, parts = [*split_words([t]).starts, len(data)], 0, []
+        for r in ranges:
+            parts.append(data[at: starts[-(-r["start"] // HASH_BYTES)]])
+            at = starts[r["end"] // HASH_BYTES]
+        return b"".join([*parts, data[at:]])
+    return pd.Series([kept(t, c) for t, c in zip(text, cuts)])
 
 
-def repeated_runs(docs: DataFrame, count: int = 51) -> DataFrame:
-    """``name, cuts``: the byte ranges (start, end) of each text that are covered by a run
-    of ``count`` words which also starts anywhere else in ``docs``.
+def without_repeated_runs(docs: DataFrame, count: int = 51) -> DataFrame:
+    """The rows of ``docs`` with ``text``, and ``n_chars``, of what no run of ``count`` words
+    covers that also starts anywhere else in ``docs``.
 
-    ``name`` is ``xxhash64(text)``, so rows need no id. Words are split at white space,
-    which may differ between the places; a range includes the white space behind it.
-    Texts without any such run are left out.
+    Words are split at white space, which may differ between the places. Rows need no id:
+    texts are named by their hash. A null text becomes empty, texts of fewer words stay as
+    they are, and an empty table stays empty.
     """
-    def anchored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in bounded(frames, chars=500_000):
-            found = anchors(split_words(list(f["text"])), count)
-            yield found.assign(name=f["name"].to_numpy()[found["text"]]).drop(columns="text")
-
-    texts = docs.select(F.xxhash64("text").alias("name"), "text")
-    found = stored(texts.mapInPandas(
-        anchored, "name long, first int, runs int, start int, end int, key long, stretch long"))
-    again = stored(found.groupBy("key").agg(F.count("*").alias("count"), (F.min("stretch") == F.max("stretch")).alias("equal"))
-                   .filter("count > 1"))
-    met = stored(join_counted(found, again, ["key"]).select("name", "first", "runs", "start", "end", "equal"))
-
-    asked = met.filter("not equal").groupBy("name").agg(F.collect_set(F.struct("first", "runs")).alias("asked"))
-    some = join_small(texts, stored(met.filter("not equal").select("name").distinct()), "name")
-    runs = stored(some.join(asked, "name").select("name", "text", "asked.first", "asked.runs")
-                  .mapInPandas(lambda fs: _runs(fs, count), "run long, name long, start int, end int"))
-    twice = stored(runs.groupBy("run").count().filter("count > 1"))
-    spans = met.filter("equal").select("name", "start", "end").union(join_counted(runs, twice, ["run"]).select("name", "start", "end"))
-    return merged(spans.withColumnRenamed("name", "doc_id")).withColumnRenamed("doc_id", "name")
-
-
-def without_repeated_runs(docs: DataFrame, count: int = 51) -> DataFrame:
-    """The rows of ``docs`` with ``text``, and ``n_chars``, of what lies outside of
-    ``repeated_runs``. A null text becomes empty."""
-    cuts = stored(repeated_runs(docs, count))
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("name", F.xxhash64("doc.text"))
-    return with_remaining(join_small(rows, cuts, "name", "left").withColumn("kept", without_cuts("doc.text", "cuts")))
+    name = F.xxhash64("text").alias("doc_id")
+    cuts = stored(repeated_passages(docs.select(name, "text"), count * HASH_BYTES, word_hashes))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("doc_id", F.xxhash64("doc.text"))
+    return with_remaining(join_small(rows, cuts, "doc_id", "left").withColumn("kept", without_words("doc.text", "cuts")))
