@@ -31,7 +31,7 @@ from segmenta.llm.words import RangeHash, bounded
 
 PLACE = np.uint64(28)  # bits for a position in the values that choose an anchor
 WIDE = 2000  # segments of an anchor beyond which the strings they share are counted one by one
-INDEX_BYTES = 100_000  # an index whose arrays fit the cache of a core is built three times as fast
+INDEX_BYTES = 100_000  # an index whose arrays fit the cache of a core is built faster
 ASKED = ("start", "end", "key", "segment", "copies", "open")
 
 
