@@ -85,6 +85,12 @@ def test_wide_regression_is_the_smallest_least_squares_solution(spark):
     assert other.select(regression.wide_fitted(models, "g", names)).first()[0] is None
 
 
+def test_wide_regression_with_fewer_rows_than_tasks(spark):
+    df = spark.createDataFrame([(0, 1.0, 3.0), (0, 2.0, 5.0)], "g long, x double, y double").repartition(4)
+    (intercept, slopes), = regression.wide_ols(df, "g", "y", ["x"]).values()
+    assert np.allclose([intercept, *slopes], [1, 2])
+
+
 def test_estimated_scores_leave_no_trend(spark):
     base = tables_dir("sf0.01")
     rows = regression_reports.estimate_missing_scores(spark, base)
