@@ -111,11 +111,13 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     There are many edits, so they carry only a short hash of their word. Words that share it
     are told apart when the letters are compared, as are reduced words that share a key.
+    Here and below joins are merge joins: a vocabulary may pass for small by the size of its
+    file, but would fill the memory of the driver if it were broadcast from there.
     """
     named = vocabulary.select("word", "n", F.hash("word").alias("name"))
     own = vocabulary.mapInPandas(_own_keys, "word string, n long, key int").toDF("near", "near_n", "key")
     edits = named.select("word", "name").mapInPandas(_near_keys, "name int, key int")
-    met = edits.join(own, "key").select("name", "near", "near_n").join(named, "name")
+    met = edits.join(own.hint("merge"), "key").select("name", "near", "near_n").join(named.hint("merge"), "name")
     return met.filter(are_near("word", "near")).select("word", "n", "near", "near_n").distinct()
 
 
@@ -126,7 +128,7 @@ def last_forms(forms: DataFrame, steps: int) -> DataFrame:
     for _ in range(math.ceil(math.log2(max(steps, 1)))):
         roots = stored(roots)
         further = roots.toDF("root", "further")
-        roots = roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
+        roots = roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"))
     return roots
 
 
@@ -148,5 +150,5 @@ def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int
     near = stored(near.select("word", "n_near", F.when(usual, F.col("best.word")).alias("form"), F.when(usual, -F.col("best.n")).alias("form_n")))
     largest = vocabulary.agg(F.max("n")).first()[0] or 1
     roots = last_forms(near.filter("form IS NOT NULL"), int(math.log(largest, ratio)) + 1)
-    return (vocabulary.join(near, "word", "left").join(roots, "word", "left")
+    return (vocabulary.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"))

@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 from conftest import tables_dir
+from segmenta.llm import spelling
 from segmenta.operators import supervised, versions
 from segmenta.plans import catalog_reports, classification, feature_reports, segmentation
 from segmenta.sources import catalog
@@ -60,3 +61,11 @@ def test_a_plain_projection_has_no_shuffle(spark):
 def test_scoring_a_mart_has_no_shuffle(spark):
     assert "Exchange" not in _plan(segmentation.segment_model(spark, tables_dir("sf0.001")).transform(
         segmentation.product_mart(spark, tables_dir("sf0.001"))[0]))
+
+
+def test_vocabularies_are_not_broadcast(spark):
+    words = spark.createDataFrame([(w,) for w in ["letter"] * 30 + ["leter"] * 5 + ["lettter"] * 5 + ["others"] * 5], "word string")
+    found = spelling.spelling_variants(words, least_length=5)
+    assert {r.word: r.root for r in found.collect()} == {"letter": "letter", "leter": "letter", "lettter": "letter", "others": "others"}
+    near = spelling.near_words(words.groupBy("word").count().withColumnRenamed("count", "n"))
+    assert "Broadcast" not in _plan(found) + _plan(near)
