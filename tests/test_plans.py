@@ -63,6 +63,18 @@ def test_scoring_a_mart_has_no_shuffle(spark):
         segmentation.product_mart(spark, tables_dir("sf0.001"))[0]))
 
 
+def test_rows_of_a_fit_lie_in_small_pieces(spark):
+    mart, spec = segmentation.product_mart(spark, tables_dir("sf0.01"))
+    size, piece = "spark.sql.files.maxPartitionBytes", 64 * 1024
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, piece)
+        pieces = catalog.spread(mart).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(size, before)
+    assert mart.count() * len(spec.features) * 8 / pieces <= 1.5 * piece
+
+
 def test_vocabularies_are_not_broadcast(spark):
     words = spark.createDataFrame([(w,) for w in ["letter"] * 30 + ["leter"] * 5 + ["lettter"] * 5 + ["others"] * 5], "word string")
     found = spelling.spelling_variants(words, least_length=5)
