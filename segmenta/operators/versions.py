@@ -25,10 +25,12 @@ WINNER_ORDER = ("last_modified_t", "file_id", "line_no")
 VERSION_CHUNK_SECONDS = 30 * 86_400
 
 
-def current_versions(export: DataFrame, columns: Sequence[str] = (), with_versions: bool = False) -> DataFrame:
+def current_versions(export: DataFrame, columns: Sequence[str] = (), with_versions: bool = False,
+                     within: Sequence[str] = ()) -> DataFrame:
     """One row per code: the winning line's code, last_modified_t, file_id,
     line_no and ``columns``; with ``with_versions`` also the number of distinct
-    (file_id, line_no) lines of the code.
+    (file_id, line_no) lines of the code. ``within`` names columns whose values are
+    treated as exports of their own, each with one row per code.
 
     A line replaces the stored one when its last_modified_t is greater; on equal
     times the later file, then the greater line number, wins. Merging files one
@@ -40,7 +42,7 @@ def current_versions(export: DataFrame, columns: Sequence[str] = (), with_versio
     aggs = [best]
     if with_versions:
         aggs.append(F.count_distinct("file_id", "line_no").cast("bigint").alias("versions"))
-    out = export.groupBy("code").agg(*aggs)
+    out = export.groupBy(*within, "code").agg(*aggs)
     cols = ["code", *[F.col(f"_w.{c}").alias(c) for c in (*WINNER_ORDER, *extra)]]
     if with_versions:
         cols.append("versions")

@@ -70,6 +70,23 @@ def test_product_table_takes_files_in_any_order(spark, scratch_dir, name):
     assert whole.select(export.columns).exceptAll(export).isEmpty()
 
 
+def test_many_files_take_as_few_jobs_as_few_files(spark, scratch_dir):
+    def jobs(files: int) -> int:
+        base, name = os.path.join(scratch_dir, f"tables-{files}"), f"merge of {files} files"
+        lines = spark.range(200).selectExpr(f"id % {files} AS file_id", "id AS line_no", "string(id % 50) AS code", "id AS last_modified_t")
+        lines.write.parquet(catalog.table_path(base, catalog.EXPORT))
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            table = product_table.merge_export_files(spark, base, os.path.join(scratch_dir, f"products-{files}"))
+            assert sorted((r.code, r.line_no, r.versions) for r in table.collect()) == sorted((str(i % 50), i, 4) for i in range(150, 200))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert product_table.merged_files(spark, os.path.join(scratch_dir, f"products-{files}")) == set(range(files))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    assert jobs(20) == jobs(4)
+
+
 def test_checks_write_what_they_hold_back(spark, scratch_dir):
     base = tables_dir("odd")
     at = {n: os.path.join(scratch_dir, n) for n in ("lines", "files", "bad", "good", "values", "clean", "history")}
