@@ -64,8 +64,9 @@ def _current_parts(spark: SparkSession, table_dir: str) -> dict[frozenset[int],
     others replaces them, and of two parts of the same files one counts."""
     parts: dict[frozenset[int], str] = {}
     for row in sorted(commits(spark, table_dir).collect(), key=lambda r: (-len(r.files), r.part)):
-        if not any(set(row.files) <= files for files in parts):
-            parts[frozenset(row.files)] = row.part
+        merged = frozenset(row.files)
+        if not any(merged <= files for files in parts):
+            parts[merged] = row.part
     return parts
 
 
