@@ -8,7 +8,7 @@ import re
 
 from conftest import tables_dir
 from segmenta.llm import spelling
-from segmenta.operators import supervised, versions
+from segmenta.operators import clustering, supervised, versions
 from segmenta.plans import catalog_reports, classification, feature_reports, segmentation
 from segmenta.sources import catalog
 
@@ -63,6 +63,14 @@ def test_scoring_a_mart_has_no_shuffle(spark):
         segmentation.product_mart(spark, tables_dir("sf0.001"))[0]))
 
 
+def test_statistics_of_groups_come_to_the_rows(spark, monkeypatch):
+    base = tables_dir("sf0.001")
+    plans = []
+    monkeypatch.setattr(clustering, "silhouette_of", lambda df, *_: plans.append(_plan(df)) or 0.0)
+    segmentation.silhouette_by_category(spark, base)
+    assert len(plans) == 1 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+
+
 def test_rows_of_a_fit_lie_in_small_pieces(spark):
     mart, spec = segmentation.product_mart(spark, tables_dir("sf0.01"))
     size, piece = "spark.sql.files.maxPartitionBytes", 64 * 1024
