@@ -65,10 +65,10 @@ def test_scoring_a_mart_has_no_shuffle(spark):
 
 def test_statistics_of_groups_come_to_the_rows(spark, monkeypatch):
     base = tables_dir("sf0.001")
-    plans = []
+    plans = [_plan(feature_reports.feature_zscore_outliers(spark, base))]
     monkeypatch.setattr(clustering, "silhouette_of", lambda df, *_: plans.append(_plan(df)) or 0.0)
     segmentation.silhouette_by_category(spark, base)
-    assert len(plans) == 1 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+    assert len(plans) == 2 and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
 
 
 def test_rows_of_a_fit_lie_in_small_pieces(spark):
