@@ -6,11 +6,15 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from conftest import tables_dir
 from segmenta.llm import spelling
 from segmenta.operators import clustering, supervised, versions
 from segmenta.plans import catalog_reports, classification, feature_reports, segmentation
+from segmenta.session import METHOD_LIMIT, RECOMMENDED_CONF
 from segmenta.sources import catalog
+from segmenta.spec import FeatureSpec
 
 
 def _plan(df) -> str:
@@ -83,6 +87,37 @@ def test_rows_of_a_fit_lie_in_small_pieces(spark):
     assert mart.count() * len(spec.features) * 8 / pieces <= 1.5 * piece
 
 
+def test_pieces_of_a_fit_are_small_however_well_files_are_compressed(spark, scratch_dir):
+    columns, size, piece = [f"f{i}" for i in range(20)], "spark.sql.files.maxPartitionBytes", 1_000_000
+    path = f"{scratch_dir}/same"
+    spark.range(100_000).selectExpr("id AS line_no", *[f"1.5D AS {c}" for c in columns]).write.parquet(path)
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, piece)
+        pieces = catalog.spread(spark.read.parquet(path)).rdd.getNumPartitions()
+    finally:
+        spark.conf.set(size, before)
+    assert 100_000 * len(columns) * 8 / pieces <= piece
+
+
+def test_a_fit_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def value(i):
+        computed.add(1)
+        return float(i % 7)
+
+    lines = spark.range(300).select(F.lit(1).alias("file_id"), F.col("id").alias("line_no"), value("id").alias("a"), F.col("id").cast("double").alias("b"))
+    model = segmentation.fit_segments(lines, FeatureSpec(features=("a", "b"), value_types={"a": "double", "b": "double"}))
+    assert len(model.stages[-1].clusterCenters()) == 3 and computed.value == 300
+    assert spark.conf.get(METHOD_LIMIT) == RECOMMENDED_CONF[METHOD_LIMIT]
+
+
+def test_current_grades_are_looked_up_once(spark):
+    assert "Aggregate" not in _plan(classification.grade_features(spark, tables_dir("sf0.001")))
+
+
 def test_vocabularies_are_not_broadcast(spark):
     words = spark.createDataFrame([(w,) for w in ["letter"] * 30 + ["leter"] * 5 + ["lettter"] * 5 + ["others"] * 5], "word string")
     found = spelling.spelling_variants(words, least_length=5)
