@@ -50,7 +50,8 @@ def retrain_grade_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def fitted(kind: str, rows: DataFrame) -> str:
         def fit(folder: str) -> None:
-            supervised.logistic_regression("features", "label", max_iter=100, prediction_col="prediction").fit(catalog.spread(rows)).save(folder)
+            with catalog.fit_rows(rows, values=len(rows.first().features)) as kept:
+                supervised.logistic_regression("features", "label", max_iter=100, prediction_col="prediction").fit(kept).save(folder)
 
         sources = [catalog.table_path(tables_dir, t) for t in (catalog.EXPORT, catalog.FEATURE_CATALOG)]
         return stored_model(spark, kind, sources, fit)
