@@ -100,6 +100,14 @@ def test_pieces_of_a_fit_are_small_however_well_files_are_compressed(spark, scra
     assert 100_000 * len(columns) * 8 / pieces <= piece
 
 
+def test_rows_of_a_fit_are_packed_before_they_are_dealt(spark, monkeypatch):
+    dealt, spread = [], catalog.spread
+    monkeypatch.setattr(catalog, "spread", lambda df, *options: dealt.append(df.columns) or spread(df, *options))
+    mart, spec = segmentation.product_mart(spark, tables_dir("sf0.001"))
+    segmentation.fit_segments(mart, spec)
+    assert dealt == [["file_id", "line_no", "raw_features"]]
+
+
 def test_a_fit_computes_its_rows_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
