@@ -29,7 +29,9 @@ TRICKY += ["".join(map(chr, range(33, 256))), " ".join(f"{chr(c)}'s{chr(c)}--'T{
 
 @pytest.fixture(scope="module")
 def tricky(spark):
-    return documents(spark, odd_texts() + TRICKY, clashing=True).cache()
+    rows = documents(spark, odd_texts() + TRICKY, clashing=True).cache()
+    yield rows
+    rows.unpersist()
 
 
 @needs_tokenizers
@@ -45,6 +47,16 @@ def test_counts_equal_the_library(spark, tricky):
     assert count_tokens(tricky.limit(0), path).collect() == []
 
 
+@needs_tokenizers
+def test_few_words_are_remembered_however_long_a_text(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    text = " ".join(f"word{i} The-End" for i in range(500))
+    words = packing.WordIds(path)
+    assert np.frombuffer(words.encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert len(words) <= 50
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("shard", [3_000_000, 10_000])
 def test_pieces_put_together_give_each_document(spark, tricky, shard):
