@@ -126,6 +126,13 @@ def test_current_grades_are_looked_up_once(spark):
     assert "Aggregate" not in _plan(classification.grade_features(spark, tables_dir("sf0.001")))
 
 
+def test_versions_are_compared_with_packed_nutrients(spark, monkeypatch):
+    compared, current = [], versions.current_versions
+    monkeypatch.setattr(versions, "current_versions", lambda df, *options: compared.append(set(df.columns)) or current(df, *options))
+    classification.grade_features(spark, tables_dir("sf0.001"))
+    assert compared == [{"code", *versions.WINNER_ORDER, "nutriscore_grade", "features"}]
+
+
 def test_vocabularies_are_not_broadcast(spark):
     words = spark.createDataFrame([(w,) for w in ["letter"] * 30 + ["leter"] * 5 + ["lettter"] * 5 + ["others"] * 5], "word string")
     found = spelling.spelling_variants(words, least_length=5)
