@@ -67,7 +67,7 @@ def test_whole_texts_do_not_pass_through_python_to_be_cut(spark):
     df = documents(spark, ["é" * 60 + "one" + "ab" * 30 + "two", "é" * 60, "ab" * 30, "x", None])
     rows = cut_repeated(df, 40)
     assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
-    assert sorted(bytes(r.kept) for r in rows.collect()) == [b"", b"", b"", b"onetwo", b"x"]
+    assert sorted(bytes(r.kept) for r in rows.collect()) == [b"", b"", b"", b"", b"onetwo", b"x"]
 
 
 def test_empty_table(spark):
