duplicate_line_report: keep one copy of a line as a whole

Symptom: Writing the export with one copy of each line shuffled four times as much as the query read.
Evidence: Copies were dropped column by column, so each of the 80 columns went through the shuffle together with a flag that says whether it has been set.
Fix: Keep the first copy as one row, with one flag. The version reports use the same function.
Effect: at 1 GB of input CPU 765 -> 578 s, shuffle 3.05 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 2998 -> 2162 s, shuffle 18.26 -> 14.35 GB, spill 12.55 -> 12.55 GB, read 4.97 -> 4.97 GB, longest task 41 -> 31 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 685 -> 634 s, shuffle 3.02 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -50,11 +50,13 @@ def current_versions(export: DataFrame, columns: Sequence[str] = (), with_versio
 
 
 def distinct_lines(export: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (file_id, line_no); repeated copies are identical, so any copy serves."""
+    """One row per (file_id, line_no); repeated copies are identical, so any copy serves.
+
+    A copy is kept as a whole: with a ``first`` for each column, a flag for each would be shuffled too."""
     cols = [c for c in columns if c not in ("file_id", "line_no")]
     return (export.groupBy("file_id", "line_no")
-            .agg(*[F.first(c).alias(c) for c in cols])
-            .select("file_id", "line_no", *cols))
+            .agg(F.first(F.struct(*cols)).alias("_line"))
+            .select("file_id", "line_no", *[F.col(f"_line.{c}").alias(c) for c in cols]))
 
 
 def version_history(export: DataFrame) -> DataFrame:

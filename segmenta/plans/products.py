@@ -104,7 +104,7 @@ def duplicate_line_report(spark: SparkSession, tables_dir: str, target: str | No
     """File lines delivered in several identical copies, with their copy count. The export
     with one copy of each line is written to ``target`` (by default a new folder)."""
     export = catalog.export(spark, tables_dir)
-    write_new(export.dropDuplicates(["file_id", "line_no"]), target or catalog.new_folder(spark, "distinct-lines"))
+    write_new(versions.distinct_lines(export, export.columns).select(export.columns), target or catalog.new_folder(spark, "distinct-lines"))
     return versions.repeated_lines(export)
 
 

@@ -107,6 +107,18 @@ def test_checks_write_what_they_hold_back(spark, scratch_dir):
     assert products.product_version_history(spark, base, at["history"]).count() == spark.read.parquet(at["history"]).count()
 
 
+def test_one_copy_of_odd_lines(spark, scratch_dir):
+    # Lines made up for this test: copies, also of a line without any values, and lines without a number or a file.
+    rows = [("a", 1, 1, 5.0), ("a", 1, 1, 5.0), (None, 1, 2, None), (None, 1, 2, None), ("b", 1, None, 1.0), ("b", 1, None, 1.0),
+            ("c", None, 1, None), ("", 2, 1, float("nan"))]
+    lines = spark.createDataFrame(rows, "code string, file_id long, line_no long, salt_100g double")
+    lines.write.parquet(catalog.table_path(scratch_dir, catalog.EXPORT))
+    found = products.duplicate_line_report(spark, scratch_dir, os.path.join(scratch_dir, "lines"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, "a", 2), (1, 2, None, 2), (1, None, "b", 2)}
+    kept = spark.read.parquet(os.path.join(scratch_dir, "lines"))
+    assert kept.dtypes == lines.dtypes and kept.count() == 5 and kept.exceptAll(lines).isEmpty() and lines.distinct().exceptAll(kept).isEmpty()
+
+
 def test_new_delivery_is_segmented_by_the_stored_model(spark, scratch_dir):
     base = tables_dir("sf0.01")
     rows = segmentation.segment_new_delivery(spark, base).toPandas()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from segmenta.llm import spelling
 from segmenta.operators import clustering, supervised, versions
-from segmenta.plans import catalog_reports, classification, feature_reports, segmentation
+from segmenta.plans import catalog_reports, classification, feature_reports, products, segmentation
 from segmenta.session import METHOD_LIMIT, RECOMMENDED_CONF
 from segmenta.sources import catalog
 from segmenta.spec import FeatureSpec
@@ -43,6 +43,13 @@ def test_current_versions_aggregate_map_side(spark):
     assert "partial_max" in plan and "Exchange hashpartitioning(code" in plan
 
 
+def test_one_copy_of_a_line_is_kept_as_a_whole(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(products, "write_new", lambda df, _: plans.append(_plan(df)))
+    products.duplicate_line_report(spark, tables_dir("sf0.001"))
+    assert len(re.findall(r"partial_first\(", plans[0])) == 1 and "Exchange hashpartitioning(file_id" in plans[0]
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     df = catalog_reports.top_scanned_products(spark, tables_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
