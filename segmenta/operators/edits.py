resolve_field_edits: read the texts of edits before the shuffle

Symptom: Finding the current value of each edited field shuffled over three times as much as it read.
Evidence: Replays were removed first, so the code, field, value, action and editor of every edit went through the shuffle as texts, though only the parsed value of usable edits is needed after it.
Fix: Check codes and parse values while reading, then send just code, feature, value and time of usable edits. Unusable arrivals still count as first arrivals, without content.
Effect: at 1 GB of input CPU 697 -> 614 s, shuffle 0.61 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3620 -> 2646 s, shuffle 3.93 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.00 GB, longest task 77 -> 107 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 957 -> 644 s, shuffle 0.60 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -9,6 +9,8 @@ never gathers all its rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,11 @@ EDIT_CONTENT = ("code", "field", "value_text", "action", "editor", "edited_at")
 SESSION_CHUNK_SECONDS = 3_600
 
 
-def dedup_replays(edits: DataFrame) -> DataFrame:
-    """One row per edit_id with its content, its earliest arrival and the number of arrivals."""
-    first = F.min(F.struct("received_at", *EDIT_CONTENT)).alias("_f")
+def dedup_replays(edits: DataFrame, content: Sequence[str] = EDIT_CONTENT) -> DataFrame:
+    """One row per edit_id with its ``content``, its earliest arrival and the number of arrivals."""
+    first = F.min(F.struct("received_at", *content)).alias("_f")
     out = edits.groupBy("edit_id").agg(first, F.count(F.lit(1)).cast("bigint").alias("arrivals"))
-    return out.select("edit_id", *[F.col(f"_f.{c}").alias(c) for c in EDIT_CONTENT],
+    return out.select("edit_id", *[F.col(f"_f.{c}").alias(c) for c in content],
                       F.col("_f.received_at").alias("received_at"), "arrivals")
 
 
@@ -60,9 +62,16 @@ def parse_values(edits: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def usable_edits(edits: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Distinct edits with a valid code and a value that sets or unsets a feature."""
-    checked = parse_values(code_checks(dedup_replays(edits)), spec)
-    return checked.where(F.col("code_status").isNull() & F.col("status").isin("ok", "unset"))
+    """Distinct edits with a valid code and a value that sets or unsets a feature: ``edit_id``,
+    ``code_key``, ``feature``, ``value`` and ``edited_at``.
+
+    Texts are read before replays are removed, so that they needn't be shuffled. An edit whose
+    first arrival isn't usable stays out, so such arrivals are kept until then, without content."""
+    checked = parse_values(code_checks(edits), spec)
+    is_usable = F.col("code_status").isNull() & F.col("status").isin("ok", "unset")
+    usable = F.when(is_usable, F.struct("code_key", "feature", "value", "edited_at")).alias("usable")
+    distinct = dedup_replays(checked.select("edit_id", "received_at", usable), ["usable"])
+    return distinct.where(F.col("usable").isNotNull()).select("edit_id", "usable.*")
 
 
 def resolve(usable: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from segmenta.llm import spelling
 from segmenta.operators import clustering, supervised, versions
-from segmenta.plans import catalog_reports, classification, feature_reports, products, segmentation
+from segmenta.plans import catalog_reports, classification, edit_reports, feature_reports, products, segmentation
 from segmenta.session import METHOD_LIMIT, RECOMMENDED_CONF
 from segmenta.sources import catalog
 from segmenta.spec import FeatureSpec
@@ -50,6 +50,13 @@ def test_one_copy_of_a_line_is_kept_as_a_whole(spark, monkeypatch):
     assert len(re.findall(r"partial_first\(", plans[0])) == 1 and "Exchange hashpartitioning(file_id" in plans[0]
 
 
+def test_texts_of_edits_are_read_before_the_shuffle(spark):
+    plan = _plan(edit_reports.resolve_field_edits(spark, tables_dir("sf0.001")))
+    compared = re.findall(r"partial_min\(struct\(([^)]*)\)", plan)
+    assert [re.findall(r"[a-z_]+(?=#)", columns) for columns in compared] == [["received_at", "usable"]]
+    assert _scanned_columns(plan) == [{"edit_id", "code", "field", "value_text", "action", "edited_at", "received_at"}]
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     df = catalog_reports.top_scanned_products(spark, tables_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
